@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from talentgrid.operators.dimensions import role_dim, skill_dim
 from talentgrid.operators.enrich import Enricher, explode_posting_skills, flatten_with_count
 from talentgrid.operators.validation import valid_postings
-from talentgrid.sources.tables import Corpus
+from talentgrid.sources.stage import staged
+from talentgrid.sources.tables import Corpus, spread
 
 
 class CorpusJobs:
@@ -39,10 +40,15 @@ class CorpusJobs:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return valid_postings(self.tables.raw_postings)
+        return valid_postings(spread(self.tables.raw_postings))
 
     @cached_property
     def normalized(self) -> DataFrame:
+        """Normalized postings, written once to the work folder and read back."""
+        return staged(self.enricher.normalize(self.valid), "normalized_postings")
+
+    def normalized_lazy(self) -> DataFrame:
+        """Normalized postings as one lazy projection (for single-pass reports)."""
         return self.enricher.normalize(self.valid)
 
     @cached_property
@@ -56,7 +62,7 @@ class CorpusJobs:
 
     def event_postings(self, keep_time: bool = True) -> DataFrame:
         """Valid postings of the event log, carrying ``event_time``."""
-        ev = self.tables.posting_events.select("event_time", "posting.*")
+        ev = spread(self.tables.posting_events).select("event_time", "posting.*")
         return valid_postings(ev, keep=("event_time",) if keep_time else ())
 
 

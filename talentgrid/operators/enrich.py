@@ -40,8 +40,8 @@ class Enricher:
     # -- single steps ------------------------------------------------------
     def tag_skills(self, df: DataFrame) -> DataFrame:
         """Add ``skills`` (sorted array of skill structs) from title and description."""
-        text = posting_text(F.col("title"), F.col("jd_text"))
-        return df.withColumn("skills", self.matcher.skills(text))
+        with_text = df.withColumn("_text", posting_text(F.col("title"), F.col("jd_text")))
+        return with_text.withColumn("skills", self.matcher.skills(F.col("_text"))).drop("_text")
 
     def skill_profile(self, df: DataFrame) -> DataFrame:
         """Add ``ai_inflected``, distinct ascending ``facets_present`` and ``skill_count``."""
@@ -71,21 +71,30 @@ class Enricher:
     def normalize(self, valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Nested normalized postings, one row per valid posting row.
 
-        ``keep`` carries extra columns (an event time) through unchanged.
+        Two projections: the first runs the tagger once, the second derives
+        profile, role, pay and experience from its ``skills`` column.  ``keep``
+        carries extra columns (an event time) through unchanged.
         """
-        tagged = self.tag_skills(valid)
-        scored = self.classify(self.role_scores(tagged))
-        profiled = self.skill_profile(scored)
-        return profiled.select(
+        passthrough = [*keep, "posting_id", "source", "title", "company", "salary_raw", "seniority_raw", "posted_date"]
+        # The lowered text is its own projection so every pattern reads one
+        # computed value instead of re-lowering the description per skill.
+        with_text = valid.select(*passthrough, posting_text(F.col("title"), F.col("jd_text")).alias("_text"))
+        tagged = with_text.select(*passthrough, self.matcher.skills(F.col("_text")).alias("skills"))
+        ids = F.transform("skills", lambda s: s["skill_id"])
+        lower_title = F.lower(F.coalesce(F.col("title"), F.lit("")))
+        best = self.roles.best(self.roles.scores(ids, lower_title))
+        scored = tagged.select("*", best.alias("_best"))
+        role, _ = self.roles.classify(F.col("_best"))
+        return scored.select(
             *[F.col(c) for c in keep],
             "posting_id",
             "source",
             "title",
             "company",
-            "role",
+            role.alias("role"),
             "skills",
-            "facets_present",
-            "ai_inflected",
+            F.array_sort(F.array_distinct(F.transform("skills", lambda s: s["facet"]))).alias("facets_present"),
+            F.coalesce(F.exists("skills", lambda s: s["ai_era"]), F.lit(False)).alias("ai_inflected"),
             salary_struct(F.col("salary_raw")).alias("salary"),
             seniority_years(F.col("seniority_raw")).alias("seniority_years"),
             "posted_date",

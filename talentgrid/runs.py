@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from talentgrid.corpus import CorpusJobs
 from talentgrid.functions.pay import salary_struct, seniority_years
 from talentgrid.functions.pay import monthly_point as _monthly_point
+from talentgrid.operators import analytics, insights
 from talentgrid.operators import dimensions as dims
 from talentgrid.operators import marts
 from talentgrid.operators.enrich import flatten_postings
@@ -142,3 +143,129 @@ def role_skill_demand(spark: SparkSession, root: str) -> DataFrame:
     c = CorpusJobs(spark, root)
     return marts.role_skill_demand(c.flat, c.facts, c.roles)
 
+
+
+# -- answers from the marts ---------------------------------------------------------
+def _pivot(c: CorpusJobs) -> DataFrame:
+    return insights.premium_pivot(marts.ai_premium(c.flat, c.roles), c.roles)
+
+
+def premium_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """AI and non-AI median pay and salaried sample sizes for every analysis role."""
+    return _pivot(CorpusJobs(spark, root))
+
+
+def premium_delta(spark: SparkSession, root: str, band: float = 5.0, min_n: int = 10) -> DataFrame:
+    """Percent gap of AI over non-AI median pay, verdict and small-sample flag."""
+    return insights.premium_delta(_pivot(CorpusJobs(spark, root)), band, min_n)
+
+
+def role_headline(spark: SparkSession, root: str) -> DataFrame:
+    """Per analysis role: size, AI share, medians and a one-line summary."""
+    c = CorpusJobs(spark, root)
+    return insights.role_headline(marts.role_ai_penetration(c.flat, c.roles), _pivot(c))
+
+
+def source_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid postings per source plus the total."""
+    return insights.source_counts(CorpusJobs(spark, root).valid)
+
+
+def available_roles(spark: SparkSession, root: str) -> DataFrame:
+    """Analysis roles that have postings, with the default choice marked."""
+    c = CorpusJobs(spark, root)
+    return insights.available_roles(c.flat, c.roles)
+
+
+def penetration_context(spark: SparkSession, root: str, focus: str = "data_engineer") -> DataFrame:
+    """AI share in percent for the analysis roles, with a focus role flagged."""
+    c = CorpusJobs(spark, root)
+    return insights.penetration_context(marts.role_ai_penetration(c.flat, c.roles), c.roles, focus)
+
+
+def _demand(c: CorpusJobs) -> DataFrame:
+    return marts.role_skill_demand(c.flat, c.facts, c.roles)
+
+
+def top_skills(spark: SparkSession, root: str, k: int = 15, role: str | None = None) -> DataFrame:
+    """Most-demanded skills per role."""
+    return insights.top_skills(_demand(CorpusJobs(spark, root)), k, role)
+
+
+def top_skills_stratified(spark: SparkSession, root: str, n_foundational: int = 10, n_ai: int = 5) -> DataFrame:
+    """Per role, top foundational skills together with top AI-era skills."""
+    return insights.top_skills_stratified(_demand(CorpusJobs(spark, root)), n_foundational, n_ai)
+
+
+def showcase_postings(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """Example postings per role for display."""
+    return insights.showcase_postings(CorpusJobs(spark, root).flat, k)
+
+
+def _gap(c: CorpusJobs) -> DataFrame:
+    return insights.curriculum_gap(insights.top_skills_stratified(_demand(c)), dims.syllabus_dim(c.tables.syllabi))
+
+
+def curriculum_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Each syllabus's target-role top skills, flagged taught or not."""
+    return _gap(CorpusJobs(spark, root))
+
+
+def curriculum_gap_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per syllabus: taught totals, coverage per stratum, biggest untaught AI skill."""
+    c = CorpusJobs(spark, root)
+    return insights.curriculum_gap_summary(_gap(c), dims.syllabus_dim(c.tables.syllabi))
+
+
+# -- corpus analytics ---------------------------------------------------------------
+def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
+    """AI share of cluster roles vs the control group, and salary coverage per source."""
+    c = CorpusJobs(spark, root)
+    return analytics.corpus_summary(c.flat, c.roles)
+
+
+def source_role_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per source and role with the role's share of the source."""
+    return analytics.source_role_mix(CorpusJobs(spark, root).flat)
+
+
+def taxonomy_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of postings tagged with nothing, per source and role."""
+    return analytics.taxonomy_coverage(CorpusJobs(spark, root).flat)
+
+
+def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Postings pairing each AI-era skill with each foundational skill, per role."""
+    return analytics.skill_cooccurrence(CorpusJobs(spark, root).normalized)
+
+
+def skill_bundle_mining(spark: SparkSession, root: str, min_support: float = 0.05) -> DataFrame:
+    """Frequent skill bundles of size two or three per role."""
+    return analytics.skill_bundle_mining(CorpusJobs(spark, root).normalized, min_support)
+
+
+def skill_salary_median(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median monthly pay of postings asking for each skill, per role."""
+    return analytics.skill_salary_median(CorpusJobs(spark, root).normalized)
+
+
+def seniority_salary_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median monthly pay by role, AI group and required years."""
+    return analytics.seniority_salary_curve(CorpusJobs(spark, root).flat)
+
+
+def salary_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median monthly pay per role and AI group."""
+    return analytics.salary_median_approx(CorpusJobs(spark, root).flat)
+
+
+def alias_hit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Postings each alias matches (no context gate), for taxonomy curation."""
+    c = CorpusJobs(spark, root)
+    return analytics.alias_hit_counts(c.valid, c.enricher.matcher)
+
+
+def gated_skill_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Postings whose gated skill mention was dropped for lack of a requirement cue."""
+    c = CorpusJobs(spark, root)
+    return analytics.gated_skill_rejections(c.valid, c.enricher.matcher)

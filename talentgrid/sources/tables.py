@@ -84,3 +84,17 @@ class Corpus:
     @property
     def url_lines(self) -> DataFrame:
         return read_ordered(self.spark, self.root, "url_lines", "line_ord")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over at least the cluster's default parallelism.
+
+    Text enrichment is CPU-bound per row.  A small input stored as one Parquet
+    row group arrives as a single partition, which would tag on one core; such
+    inputs get a round-robin repartition.  Large inputs already have many
+    splits and pass through without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
