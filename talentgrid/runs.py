@@ -8,6 +8,8 @@ points a data team schedules; the operators they compose live in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,15 @@ from talentgrid.operators import analytics, insights
 from talentgrid.operators import dimensions as dims
 from talentgrid.operators import marts
 from talentgrid.operators.enrich import flatten_postings
+from talentgrid.operators import events as events_ops
 from talentgrid.operators.validation import validate_postings
+from talentgrid.schemas import RAW_FIELDS
+from talentgrid.session import work_dir
+from talentgrid.sources import postings_io
+from talentgrid.sources.stage import staged
+from talentgrid.sources.tables import spread, table_path
+from talentgrid.sources.upsert import PostingStateTable
+from talentgrid.streaming import jobs as streams
 from talentgrid.operators.validation import validation_report as _validation_report
 
 
@@ -269,3 +279,115 @@ def gated_skill_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Postings whose gated skill mention was dropped for lack of a requirement cue."""
     c = CorpusJobs(spark, root)
     return analytics.gated_skill_rejections(c.valid, c.enricher.matcher)
+
+
+# -- event log ----------------------------------------------------------------------
+def source_union(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot batch and the event log's postings as one raw batch (union all)."""
+    t = CorpusJobs(spark, root).tables
+    snap = t.raw_postings.select(F.lit("snapshot").alias("origin"), *[F.col(c).cast("string") for c in RAW_FIELDS])
+    logged = t.posting_events.select(
+        F.lit("events").alias("origin"), *[F.col(f"posting.{c}").cast("string").alias(c) for c in RAW_FIELDS]
+    )
+    return snap.unionByName(logged)
+
+
+def event_log_replay(spark: SparkSession, root: str, mode: str = "quarantine") -> DataFrame:
+    """Every valid event of the log as a typed raw posting (no dedup)."""
+    replayed = postings_io.replay_events(spark, table_path(root, "posting_events"), fmt="parquet")
+    return validate_postings(spread(replayed).drop("event_time"), mode).valid
+
+
+def latest_postings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest valid version of every posting in the event log."""
+    return events_ops.latest_postings(spread(CorpusJobs(spark, root).tables.posting_events))
+
+
+def current_postings_upsert(spark: SparkSession, root: str, table_path_: str | None = None) -> DataFrame:
+    """Merge the event log into a persistent current-postings table and read it back."""
+    path = table_path_ or f"{work_dir(spark)}/current_postings-{uuid.uuid4().hex}"
+    table = PostingStateTable(spark, path)
+    table.merge(events_ops.valid_events(spread(CorpusJobs(spark, root).tables.posting_events)), "posting_events")
+    return events_ops.current_postings(table.read())
+
+
+def skill_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly skill share per role with the change from the previous week."""
+    c = CorpusJobs(spark, root)
+    weekly = events_ops.weekly_latest(spread(c.tables.posting_events))
+    normalized = staged(c.enricher.normalize(weekly, keep=("week_start",)), "weekly_normalized")
+    return events_ops.skill_trend(normalized)
+
+
+def distinct_postings_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Event counts and approximate distinct postings per company."""
+    return events_ops.distinct_postings_approx(CorpusJobs(spark, root).tables.posting_events)
+
+
+def url_list_scan(spark: SparkSession, root: str) -> DataFrame:
+    """URLs of the stored URL list, blanks and comments dropped, in file order."""
+    return postings_io.scan_url_list(CorpusJobs(spark, root).tables.url_lines)
+
+
+# -- continuous jobs ------------------------------------------------------------------
+def _stream_paths(spark: SparkSession, name: str) -> streams.StreamPaths:
+    return streams.StreamPaths(f"{work_dir(spark)}/streams/{name}-{uuid.uuid4().hex}")
+
+
+def _event_stream(spark: SparkSession, root: str) -> DataFrame:
+    events = CorpusJobs(spark, root).tables.posting_events
+    return postings_io.stream_table(spark, table_path(root, "posting_events"), events.schema)
+
+
+def streaming_normalized_append(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the event log through normalization into an append-only fact table."""
+    c = CorpusJobs(spark, root)
+    paths = _stream_paths(spark, "normalized_append")
+    streams.normalized_append(_event_stream(spark, root), c.enricher, paths)
+    return spark.read.parquet(paths.output).select(
+        "event_time", "posting_id", "source", "role", "ai_inflected", "skill_ids", "salary_known", "monthly_point", "seniority_years"
+    )
+
+
+def streaming_latest_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a current-postings table up to date from the event stream."""
+    paths = _stream_paths(spark, "latest_postings")
+    table = PostingStateTable(spark, paths.table("current"))
+    streams.latest_postings_upsert(_event_stream(spark, root), table, paths)
+    current = table.read().select("posting_id", F.col("latest.t").alias("event_time"), "latest.raw.*")
+    return current.select(
+        "posting_id",
+        "event_time",
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("title", "company", "salary_raw", "jd_text")],
+    )
+
+
+def streaming_window_skill_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Skill mentions per role in daily event-time windows of the stream."""
+    c = CorpusJobs(spark, root)
+    paths = _stream_paths(spark, "window_skill_counts")
+    streams.window_skill_counts(_event_stream(spark, root), c.enricher, paths)
+    return streams.read_window_skill_counts(spark, paths)
+
+
+def streaming_event_dedup_watermark(spark: SparkSession, root: str, horizon: str = "7 days") -> DataFrame:
+    """First sighting of each posting within a time horizon of the stream."""
+    paths = _stream_paths(spark, "event_dedup")
+    streams.dedup_within_horizon(_event_stream(spark, root), paths, horizon)
+    return spark.read.parquet(paths.output)
+
+
+def streaming_role_penetration(spark: SparkSession, root: str) -> DataFrame:
+    """Per-role AI penetration kept current from the stream."""
+    c = CorpusJobs(spark, root)
+    paths = _stream_paths(spark, "role_penetration")
+    streams.role_penetration(_event_stream(spark, root), c.enricher, paths)
+    return streams.read_role_penetration(spark, paths, c.roles)
+
+
+def streaming_marts_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Continuously normalized facts with all three marts refreshed per batch."""
+    c = CorpusJobs(spark, root)
+    paths = _stream_paths(spark, "marts_refresh")
+    streams.marts_refresh(_event_stream(spark, root), c.enricher, c.roles, paths)
+    return spark.read.parquet(paths.table("role_skill_demand"))
