@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from talentgrid.corpus import CorpusJobs
 from talentgrid.functions.pay import salary_struct, seniority_years
 from talentgrid.functions.pay import monthly_point as _monthly_point
-from talentgrid.operators import analytics, insights
+from talentgrid.operators import analytics, ingest, insights
 from talentgrid.operators import dimensions as dims
 from talentgrid.operators import marts
 from talentgrid.operators.enrich import flatten_postings
@@ -391,3 +391,92 @@ def streaming_marts_refresh(spark: SparkSession, root: str) -> DataFrame:
     paths = _stream_paths(spark, "marts_refresh")
     streams.marts_refresh(_event_stream(spark, root), c.enricher, c.roles, paths)
     return spark.read.parquet(paths.table("role_skill_demand"))
+
+
+# -- collection from stored payloads --------------------------------------------------
+def blocked_response_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Bot-check and error flags for every search reply, detail reply and stored page."""
+    t = CorpusJobs(spark, root).tables
+    return ingest.blocked_response_filter(t.search_responses, t.detail_responses, t.stored_pages)
+
+
+def search_result_flatten(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
+    """Listing items of the stored keyword-search replies."""
+    return ingest.flatten_search_results(CorpusJobs(spark, root).tables.search_responses, limit)
+
+
+def listing_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw postings from listing items alone."""
+    items = ingest.flatten_search_results(CorpusJobs(spark, root).tables.search_responses)
+    return ingest.listings_to_postings(items)
+
+
+def listing_detail_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Listings joined to their stored details, with backfilled fields."""
+    t = CorpusJobs(spark, root).tables
+    return ingest.merge_listing_details(ingest.flatten_search_results(t.search_responses), t.detail_responses)
+
+
+def _url_inputs(t) -> DataFrame:
+    hrefs = ingest.raw_job_hrefs(t.stored_pages)
+    listed = postings_io.scan_url_list(t.url_lines).select(F.lit("104").alias("source"), F.col("url").alias("raw_url"))
+    return hrefs.unionByName(listed)
+
+
+def url_canonicalization(spark: SparkSession, root: str) -> DataFrame:
+    """Absolute, query-free URLs of the stored job links and the URL list."""
+    inputs = _url_inputs(CorpusJobs(spark, root).tables)
+    return inputs.select("source", "raw_url", ingest.canonical_url(F.col("raw_url"), F.col("source")).alias("url"))
+
+
+def url_job_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Board job ids of the canonical job URLs."""
+    inputs = _url_inputs(CorpusJobs(spark, root).tables)
+    canon = inputs.select("source", ingest.canonical_url(F.col("raw_url"), F.col("source")).alias("url"))
+    return canon.select("source", "url", ingest.url_job_id(F.col("url"), F.col("source")).alias("job_id"))
+
+
+def job_link_harvest(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
+    """Job links of the stored search pages."""
+    return ingest.harvest_job_links(CorpusJobs(spark, root).tables.stored_pages, limit)
+
+
+def job_link_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """First sighting of each Cake job link across keyword searches."""
+    return ingest.dedup_links(ingest.harvest_job_links(CorpusJobs(spark, root).tables.stored_pages))
+
+
+def page_text_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text lines and first heading of every stored job page."""
+    return ingest.extract_page_text(CorpusJobs(spark, root).tables.stored_pages).select("url", "source", "lines", "h1", "title")
+
+
+def page_company_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Employer name of every stored job page."""
+    pages = CorpusJobs(spark, root).tables.stored_pages
+    job_pages = pages.filter(F.col("keyword_ord").isNull() & ~ingest.page_blocked(F.col("html")))
+    return job_pages.select("url", "source", ingest.extract_company(F.col("html"), F.col("source")).alias("company"))
+
+
+def page_labelled_values(spark: SparkSession, root: str) -> DataFrame:
+    """Salary, location and experience values that follow their labels."""
+    return ingest.extract_labelled_values(CorpusJobs(spark, root).tables.stored_pages)
+
+
+def salary_line_detection(spark: SparkSession, root: str) -> DataFrame:
+    """First pay-looking line of every stored job page's text."""
+    text = ingest.extract_page_text(CorpusJobs(spark, root).tables.stored_pages)
+    return text.select("url", "source", ingest.salary_line(F.col("lines"), F.col("source")).alias("salary_line"))
+
+
+def location_line_detection(spark: SparkSession, root: str) -> DataFrame:
+    """First place-naming line of every stored job page's text."""
+    text = ingest.extract_page_text(CorpusJobs(spark, root).tables.stored_pages)
+    return text.select("url", "source", ingest.location_line(F.col("lines"), F.col("source")).alias("location_line"))
+
+
+def page_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw postings from stored job pages, backfilled from their listings."""
+    t = CorpusJobs(spark, root).tables
+    listings = ingest.first_listing_per_job(ingest.flatten_search_results(t.search_responses))
+    return ingest.pages_to_postings(t.stored_pages, listings)
