@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from talentgrid.corpus import CorpusJobs
 from talentgrid.functions.pay import salary_struct, seniority_years
 from talentgrid.functions.pay import monthly_point as _monthly_point
-from talentgrid.operators import analytics, ingest, insights
+from talentgrid.operators import analytics, ingest, insights, role_models
 from talentgrid.operators import dimensions as dims
 from talentgrid.operators import marts
 from talentgrid.operators.enrich import flatten_postings
 from talentgrid.operators import events as events_ops
 from talentgrid.operators.validation import validate_postings
+from talentgrid.plans import batch, collection, reports
 from talentgrid.schemas import RAW_FIELDS
 from talentgrid.session import work_dir
 from talentgrid.sources import postings_io
@@ -480,3 +481,96 @@ def page_postings(spark: SparkSession, root: str) -> DataFrame:
     t = CorpusJobs(spark, root).tables
     listings = ingest.first_listing_per_job(ingest.flatten_search_results(t.search_responses))
     return ingest.pages_to_postings(t.stored_pages, listings)
+
+
+# -- whole runs and report bundles ----------------------------------------------------
+def _run_dir(spark: SparkSession, name: str) -> str:
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def batch_marts_run(spark: SparkSession, root: str, out_root: str | None = None, mode: str = "quarantine") -> DataFrame:
+    """Whole batch run over the stored posting batch; returns the flat postings it wrote."""
+    t = CorpusJobs(spark, root).tables
+    raw = postings_io.scan_postings(spark, table_path(root, "raw_postings"), "parquet")
+    out = batch.run_batch(
+        raw, t.skill_taxonomy, t.skill_facets, t.role_prototypes, out_root or _run_dir(spark, "batch_run"), mode
+    )
+    return out.flat
+
+
+def board_payload_collection(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stored 104 search and detail replies to raw postings appended to an event log."""
+    t = CorpusJobs(spark, root).tables
+    out = out_root or _run_dir(spark, "board_collection")
+    return collection.board_payload_collection(
+        t.search_responses, t.detail_responses, log_path=f"{out}/events", snapshot_path=f"{out}/snapshot"
+    )
+
+
+def page_collection(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Stored browser pages to raw postings appended to an event log."""
+    t = CorpusJobs(spark, root).tables
+    out = out_root or _run_dir(spark, "page_collection")
+    return collection.page_collection(
+        t.stored_pages,
+        t.search_responses,
+        t.url_lines,
+        log_path=f"{out}/events",
+        snapshot_path=f"{out}/snapshot",
+        queue_path=f"{out}/fetch_queue",
+    )
+
+
+def role_brief_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The role brief for every analysis role; its tables are written under ``out_root``."""
+    c = CorpusJobs(spark, root)
+    bundle = reports.role_brief(c.flat, c.facts, c.valid, c.roles)
+    bundle.write_to(out_root or _run_dir(spark, "role_brief"))
+    return bundle.main
+
+
+def figure_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Figure data (curriculum gap and companions), written under ``out_root``."""
+    c = CorpusJobs(spark, root)
+    bundle = reports.figure_tables(c.flat, c.facts, c.roles, c.tables.syllabi)
+    bundle.write_to(out_root or _run_dir(spark, "figure_tables"))
+    return bundle.main
+
+
+# -- role models --------------------------------------------------------------------------
+def prototype_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Cosine similarity of each posting's skills to each role prototype."""
+    c = CorpusJobs(spark, root)
+    return role_models.prototype_similarity(c.enricher.tag_skills(c.valid), c.enricher.roles)
+
+
+def prototype_role_clustering(spark: SparkSession, root: str, max_rounds: int = 20) -> DataFrame:
+    """Iterative nearest-prototype clustering of the postings."""
+    c = CorpusJobs(spark, root)
+    vectors = staged(
+        c.enricher.tag_skills(c.valid).select("posting_id", F.transform("skills", lambda s: s["skill_id"]).alias("ids")),
+        "posting_vectors",
+    )
+    out, _ = role_models.prototype_role_clustering(vectors, c.enricher.roles, max_rounds)
+    return out
+
+
+def learned_role_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Role classifier learned from reviewer labels, applied to every posting."""
+    c = CorpusJobs(spark, root)
+    tagged = c.enricher.tag_skills(c.valid)
+    features = staged(
+        role_models.with_title_text(role_models.classifier_features(tagged, c.enricher.roles)).select(
+            "posting_id", "rule_features", "skill_text", "title_text"
+        ),
+        "classifier_features",
+    )
+    once = c.valid.groupBy("posting_id").count().filter(F.col("count") == 1).select("posting_id")
+    labels = c.tables.role_labels.select("posting_id", "role").join(once, "posting_id", "left_semi")
+    labelled = features.join(labels, "posting_id", "inner")
+    if labelled.select("role").distinct().limit(2).count() < 2:
+        # Too few distinct labels to learn from: fall back to the rule scorer's choice.
+        rule = c.enricher.classify(c.enricher.role_scores(tagged))
+        return rule.select("posting_id", F.col("role").alias("predicted_role"), F.lit(1.0).alias("confidence"))
+    model = role_models.train_role_classifier(labelled)
+    return role_models.predict_roles(model, features)
