@@ -56,6 +56,11 @@ class CorpusJobs:
         """Flat postings plus ``skill_count``."""
         return flatten_with_count(self.normalized)
 
+    @cached_property
+    def flat_lazy(self) -> DataFrame:
+        """Flat postings as one lazy projection, for reports that read them once."""
+        return flatten_with_count(self.normalized_lazy())
+
     @cached_property
     def facts(self) -> DataFrame:
         return explode_posting_skills(self.normalized)

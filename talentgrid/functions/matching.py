@@ -223,6 +223,32 @@ class SkillMatcher:
             F.array(*[F.when(self.hit(s, text), self.skill_literal(s)) for s in self._sorted])
         )
 
+    def skills_sql(self, text: str) -> str:
+        """The same expression as ``skills`` written as SQL over the column ``text``.
+
+        Built as one string so the driver sends a single expression to the
+        JVM instead of thousands of column-building calls.
+        """
+        t = f"`{text}`"
+        if not self._sorted:
+            return "CAST(array() AS array<struct<skill_id:string,name:string,facet:int,ai_era:boolean>>)"
+        cases = []
+        for spec in self._sorted:
+            lit = (
+                f"named_struct('skill_id', {sql_str(spec.skill_id)}, 'name', {sql_str(spec.name)}, "
+                f"'facet', CAST({'NULL' if spec.facet is None else int(spec.facet)} AS INT), "
+                f"'ai_era', {'true' if spec.ai_era else 'false'})"
+            )
+            if not spec.aliases:
+                cond = "false"
+            else:
+                guard = " OR ".join(f"instr({t}, {sql_str(a)}) > 0" for a in spec.aliases)
+                cond = f"({guard}) AND {t} RLIKE {sql_str(self.plain_pattern(spec))}"
+                if spec.gated:
+                    cond += f" AND {t} RLIKE {sql_str(self.context_pattern(spec))}"
+            cases.append(f"CASE WHEN {cond} THEN {lit} END")
+        return "array_compact(array(" + ", ".join(cases) + "))"
+
     def gated_specs(self) -> list[SkillSpec]:
         return [s for s in self._sorted if s.gated and s.aliases]
 
@@ -230,6 +256,11 @@ class SkillMatcher:
         return [(s.skill_id, a) for s in self._sorted for a in s.aliases]
 
 
+def sql_str(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def posting_text(title: Column, jd_text: Column) -> Column:
     """Lower-cased ``title + " " + jd_text``, nulls as empty."""
     return F.lower(F.concat_ws(" ", F.coalesce(title, F.lit("")), F.coalesce(jd_text, F.lit(""))))

@@ -41,7 +41,7 @@ class Enricher:
     def tag_skills(self, df: DataFrame) -> DataFrame:
         """Add ``skills`` (sorted array of skill structs) from title and description."""
         with_text = df.withColumn("_text", posting_text(F.col("title"), F.col("jd_text")))
-        return with_text.withColumn("skills", self.matcher.skills(F.col("_text"))).drop("_text")
+        return with_text.withColumn("skills", F.expr(self.matcher.skills_sql("_text"))).drop("_text")
 
     def skill_profile(self, df: DataFrame) -> DataFrame:
         """Add ``ai_inflected``, distinct ascending ``facets_present`` and ``skill_count``."""
@@ -79,7 +79,7 @@ class Enricher:
         # The lowered text is its own projection so every pattern reads one
         # computed value instead of re-lowering the description per skill.
         with_text = valid.select(*passthrough, posting_text(F.col("title"), F.col("jd_text")).alias("_text"))
-        tagged = with_text.select(*passthrough, self.matcher.skills(F.col("_text")).alias("skills"))
+        tagged = with_text.select(*passthrough, F.expr(self.matcher.skills_sql("_text")).alias("skills"))
         ids = F.transform("skills", lambda s: s["skill_id"])
         lower_title = F.lower(F.coalesce(F.col("title"), F.lit("")))
         best = self.roles.best(self.roles.scores(ids, lower_title))

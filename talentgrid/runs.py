@@ -19,7 +19,7 @@ from talentgrid.functions.pay import monthly_point as _monthly_point
 from talentgrid.operators import analytics, ingest, insights, role_models
 from talentgrid.operators import dimensions as dims
 from talentgrid.operators import marts
-from talentgrid.operators.enrich import flatten_postings
+from talentgrid.operators.enrich import explode_posting_skills, flatten_postings
 from talentgrid.operators import events as events_ops
 from talentgrid.operators.validation import validate_postings
 from talentgrid.plans import batch, collection, reports
@@ -123,24 +123,24 @@ def role_classification(spark: SparkSession, root: str) -> DataFrame:
 
 def posting_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Nested normalized postings."""
-    return CorpusJobs(spark, root).normalized
+    return CorpusJobs(spark, root).normalized_lazy()
 
 
 def flat_postings(spark: SparkSession, root: str) -> DataFrame:
     """Flat postings with joined skill strings and lifted pay fields."""
-    return flatten_postings(CorpusJobs(spark, root).normalized)
+    return flatten_postings(CorpusJobs(spark, root).normalized_lazy())
 
 
 def posting_skill_facts(spark: SparkSession, root: str) -> DataFrame:
     """One row per posting and tagged skill."""
-    return CorpusJobs(spark, root).facts
+    return explode_posting_skills(CorpusJobs(spark, root).normalized_lazy())
 
 
 # -- marts --------------------------------------------------------------------------
 def role_ai_penetration(spark: SparkSession, root: str) -> DataFrame:
     """Per role: postings, AI-inflected postings and their share."""
     c = CorpusJobs(spark, root)
-    return marts.role_ai_penetration(c.flat, c.roles)
+    return marts.role_ai_penetration(c.flat_lazy, c.roles)
 
 
 def ai_salary_premium(spark: SparkSession, root: str) -> DataFrame:
@@ -185,13 +185,13 @@ def source_counts(spark: SparkSession, root: str) -> DataFrame:
 def available_roles(spark: SparkSession, root: str) -> DataFrame:
     """Analysis roles that have postings, with the default choice marked."""
     c = CorpusJobs(spark, root)
-    return insights.available_roles(c.flat, c.roles)
+    return insights.available_roles(c.flat_lazy, c.roles)
 
 
 def penetration_context(spark: SparkSession, root: str, focus: str = "data_engineer") -> DataFrame:
     """AI share in percent for the analysis roles, with a focus role flagged."""
     c = CorpusJobs(spark, root)
-    return insights.penetration_context(marts.role_ai_penetration(c.flat, c.roles), c.roles, focus)
+    return insights.penetration_context(marts.role_ai_penetration(c.flat_lazy, c.roles), c.roles, focus)
 
 
 def _demand(c: CorpusJobs) -> DataFrame:
@@ -210,7 +210,7 @@ def top_skills_stratified(spark: SparkSession, root: str, n_foundational: int =
 
 def showcase_postings(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     """Example postings per role for display."""
-    return insights.showcase_postings(CorpusJobs(spark, root).flat, k)
+    return insights.showcase_postings(CorpusJobs(spark, root).flat_lazy, k)
 
 
 def _gap(c: CorpusJobs) -> DataFrame:
@@ -232,17 +232,17 @@ def curriculum_gap_summary(spark: SparkSession, root: str) -> DataFrame:
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """AI share of cluster roles vs the control group, and salary coverage per source."""
     c = CorpusJobs(spark, root)
-    return analytics.corpus_summary(c.flat, c.roles)
+    return analytics.corpus_summary(c.flat_lazy, c.roles)
 
 
 def source_role_mix(spark: SparkSession, root: str) -> DataFrame:
     """Postings per source and role with the role's share of the source."""
-    return analytics.source_role_mix(CorpusJobs(spark, root).flat)
+    return analytics.source_role_mix(CorpusJobs(spark, root).flat_lazy)
 
 
 def taxonomy_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of postings tagged with nothing, per source and role."""
-    return analytics.taxonomy_coverage(CorpusJobs(spark, root).flat)
+    return analytics.taxonomy_coverage(CorpusJobs(spark, root).flat_lazy)
 
 
 def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
