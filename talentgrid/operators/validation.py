@@ -85,23 +85,17 @@ def validate_postings(raw: DataFrame, mode: str = "quarantine", keep: tuple[str,
     is_valid = F.size("_reasons") == 0
     extra = [F.col(c) for c in keep]
     if mode == "strict":
-        guarded = checked.withColumn(
-            "_reasons",
-            F.when(
-                is_valid, F.col("_reasons")
-            ).otherwise(
-                F.raise_error(
-                    F.concat(
-                        F.lit("invalid posting "),
-                        F.coalesce(F.col("source"), F.lit("<null>")),
-                        F.lit(":"),
-                        F.coalesce(F.col("source_job_id"), F.lit("<null>")),
-                        F.lit(": "),
-                        F.array_join("_reasons", ","),
-                    )
-                ).cast("array<string>")
-            ),
+        # A filter predicate is never pruned, so every row is checked even when
+        # a later step reads only a few columns.
+        message = F.concat(
+            F.lit("invalid posting "),
+            F.coalesce(F.col("source"), F.lit("<null>")),
+            F.lit(":"),
+            F.coalesce(F.col("source_job_id"), F.lit("<null>")),
+            F.lit(": "),
+            F.array_join("_reasons", ","),
         )
+        guarded = checked.filter(F.when(is_valid, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
         valid = guarded.select(*extra, *typed_columns())
         rejected = checked.filter(F.lit(False)).select(*extra, *RAW_FIELDS, F.col("_reasons").alias("reasons"))
         return Validated(valid, rejected)
