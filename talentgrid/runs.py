@@ -184,14 +184,16 @@ def source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def available_roles(spark: SparkSession, root: str) -> DataFrame:
     """Analysis roles that have postings, with the default choice marked."""
+    # Reads the written postings: a role join over the lazy projection would
+    # be pushed below it and copy the tagging expression into the join.
     c = CorpusJobs(spark, root)
-    return insights.available_roles(c.flat_lazy, c.roles)
+    return insights.available_roles(c.flat, c.roles)
 
 
 def penetration_context(spark: SparkSession, root: str, focus: str = "data_engineer") -> DataFrame:
     """AI share in percent for the analysis roles, with a focus role flagged."""
     c = CorpusJobs(spark, root)
-    return insights.penetration_context(marts.role_ai_penetration(c.flat_lazy, c.roles), c.roles, focus)
+    return insights.penetration_context(marts.role_ai_penetration(c.flat, c.roles), c.roles, focus)
 
 
 def _demand(c: CorpusJobs) -> DataFrame:

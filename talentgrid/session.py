@@ -35,7 +35,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    # The key is fixed once the session starts, so the folder is registered
+    # with the context only.
     fresh = tempfile.mkdtemp(prefix="talentgrid-work-")
-    spark.conf.set(CHECKPOINT_KEY, fresh)
     spark.sparkContext.setCheckpointDir(fresh)
-    return fresh
+    return spark.sparkContext.getCheckpointDir().rstrip("/")

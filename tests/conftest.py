@@ -13,7 +13,6 @@ def spark():
     if not s.sparkContext.getCheckpointDir():
         d = tempfile.mkdtemp(prefix="talentgrid-test-ckpt-")
         s.sparkContext.setCheckpointDir(d)
-        s.conf.set("spark.checkpoint.dir", d)
     yield s
     s.stop()
 
