@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentgrid.functions.text import HAN_REGEX, strip_ws
+from talentgrid.functions.text import HAN_REGEX, WHITESPACE_CLASS, strip_ws
 
 DEFAULT_TARGET_ROLE = "data_engineer"
 UNSCORED_ROLE = "other"
@@ -118,3 +118,66 @@ def syllabus_dim(syllabi: DataFrame) -> DataFrame:
         F.explode_outer(taught).alias("skill_id"),
         F.size(taught).cast("long").alias("n_taught_total"),
     )
+
+
+# Reference SQL (DuckDB, over the stored tables as views) stating what the
+# dimension builders return; the tests compare each builder with it.
+
+# White space as stripped by ``strip_ws``; the class is valid RE2 as written.
+_WS = WHITESPACE_CLASS
+
+EFFECTIVE_SKILLS_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER () AS file_ord FROM skill_taxonomy
+), latest AS (
+  SELECT * FROM numbered
+  QUALIFY row_number() OVER (PARTITION BY skill_id ORDER BY file_ord DESC) = 1
+)
+SELECT l.skill_id, l.name, CAST(l.facet AS INTEGER) AS facet,
+       COALESCE(l.ai_era, f.ai_era, false) AS ai_era,
+       l.aliases,
+       COALESCE(l.require_context, false) AS require_context
+FROM latest l LEFT JOIN skill_facets f ON l.facet = f.facet
+"""
+
+MATCH_ALIASES_SQL = f"""
+WITH skills AS ({EFFECTIVE_SKILLS_SQL}),
+exploded AS (
+  SELECT skill_id, lower(regexp_replace(unnest(aliases), '^{_WS}+|{_WS}+$', '', 'g')) AS alias,
+         require_context AS gated
+  FROM skills
+)
+SELECT DISTINCT skill_id, alias, regexp_matches(alias, '[\\x{{4E00}}-\\x{{9FFF}}]') AS is_han, gated
+FROM exploded WHERE alias <> ''
+"""
+
+ROLE_PROTOTYPES_SQL = """
+SELECT role, in_cluster, list_transform(title_keywords, lambda k: lower(k)) AS title_keywords,
+       core_skills, supporting_skills, priority, display_order, role_label
+FROM role_prototypes
+"""
+
+ROLE_SKILL_WEIGHTS_SQL = """
+WITH core AS (SELECT DISTINCT role, unnest(core_skills) AS skill_id FROM role_prototypes),
+support AS (SELECT DISTINCT role, unnest(supporting_skills) AS skill_id FROM role_prototypes),
+weighted AS (
+  SELECT role, skill_id, 2 AS w FROM core
+  UNION ALL
+  SELECT role, skill_id, 1 AS w FROM support
+)
+SELECT role, skill_id, CAST(sum(w) AS INTEGER) AS weight
+FROM weighted WHERE skill_id IS NOT NULL
+GROUP BY role, skill_id
+"""
+
+SYLLABUS_SKILLS_SQL = """
+WITH s AS (
+  SELECT syllabus_id, provider, program, COALESCE(target_role, 'data_engineer') AS target_role,
+         list_distinct(COALESCE(taught, [])) AS taught
+  FROM syllabi
+)
+SELECT syllabus_id, provider, program, target_role,
+       unnest(CASE WHEN len(taught) = 0 THEN [NULL::VARCHAR] ELSE taught END) AS skill_id,
+       CAST(len(taught) AS BIGINT) AS n_taught_total
+FROM s
+"""

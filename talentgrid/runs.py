@@ -285,6 +285,16 @@ def gated_skill_rejections(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- event log ----------------------------------------------------------------------
+# Reference SQL (DuckDB) for ``source_union`` over the stored tables.
+RAW_BATCH_UNION_SQL = (
+    "SELECT 'snapshot' AS origin, "
+    + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in RAW_FIELDS)
+    + " FROM raw_postings UNION ALL SELECT 'events' AS origin, "
+    + ", ".join(f"CAST(posting.{c} AS VARCHAR) AS {c}" for c in RAW_FIELDS)
+    + " FROM posting_events"
+)
+
+
 def source_union(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot batch and the event log's postings as one raw batch (union all)."""
     t = CorpusJobs(spark, root).tables

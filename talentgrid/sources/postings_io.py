@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentgrid.functions.text import strip_ws
+from talentgrid.functions.text import WHITESPACE_CLASS, strip_ws
 from talentgrid.schemas import POSTING_EVENT, RAW_FIELDS, RAW_POSTING
 
 EVENT_TYPE = "posting_seen"
@@ -104,6 +104,20 @@ def scan_url_list(lines: DataFrame, line_col: str = "line", order_col: str | Non
     return out
 
 
+# Reference SQL (DuckDB) for ``scan_url_list`` over the stored ``url_lines``
+# table; the white space class of ``strip_ws`` is valid RE2 as written.
+URL_LIST_SQL = f"""
+WITH stripped AS (
+  SELECT row_number() OVER () AS line_ord,
+         regexp_replace(line, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g') AS url
+  FROM url_lines
+)
+SELECT url FROM stripped
+WHERE url <> '' AND NOT starts_with(url, '#')
+ORDER BY line_ord
+"""
+
+
 def read_url_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a URL list text file (one URL per line)."""
     lines = spark.read.text(path).withColumn("line_ord", F.monotonically_increasing_id())
