@@ -577,9 +577,7 @@ def learned_role_classifier(spark: SparkSession, root: str) -> DataFrame:
         ),
         "classifier_features",
     )
-    once = c.valid.groupBy("posting_id").count().filter(F.col("count") == 1).select("posting_id")
-    labels = c.tables.role_labels.select("posting_id", "role").join(once, "posting_id", "left_semi")
-    labelled = features.join(labels, "posting_id", "inner")
+    labelled = role_models.labelled_examples(features, c.tables.role_labels, c.valid)
     if labelled.select("role").distinct().limit(2).count() < 2:
         # Too few distinct labels to learn from: fall back to the rule scorer's choice.
         rule = c.enricher.classify(c.enricher.role_scores(tagged))
