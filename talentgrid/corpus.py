@@ -17,7 +17,13 @@ from talentgrid.operators.dimensions import role_dim, skill_dim
 from talentgrid.operators.enrich import Enricher, explode_posting_skills, flatten_with_count
 from talentgrid.operators.validation import valid_postings
 from talentgrid.sources.stage import staged
-from talentgrid.sources.tables import Corpus, spread
+from talentgrid.sources.postings_io import content_version
+from talentgrid.sources.tables import Corpus, spread, table_path
+
+DIMENSION_TABLES = ("skill_taxonomy", "skill_facets", "role_prototypes")
+
+# Compiled enrichers by (application, table paths, table fingerprints).
+_ENRICHERS: dict[tuple, Enricher] = {}
 
 
 class CorpusJobs:
@@ -36,7 +42,22 @@ class CorpusJobs:
 
     @cached_property
     def enricher(self) -> Enricher:
-        return Enricher.from_tables(self.tables.skill_taxonomy, self.tables.skill_facets, self.tables.role_prototypes)
+        """The compiled tagger and role scorer, shared by every report of this session.
+
+        Compiling reads the three dimension tables; the result is reused while
+        their files are unchanged, so a rewritten taxonomy is picked up.
+        """
+        paths = [table_path(self.root, n) for n in DIMENSION_TABLES]
+        key = (
+            self.spark.sparkContext.applicationId,
+            tuple(paths),
+            tuple(content_version(self.spark, p) for p in paths),
+        )
+        cached = _ENRICHERS.get(key)
+        if cached is None:
+            cached = Enricher.from_tables(self.tables.skill_taxonomy, self.tables.skill_facets, self.tables.role_prototypes)
+            _ENRICHERS[key] = cached
+        return cached
 
     @cached_property
     def valid(self) -> DataFrame:

@@ -34,6 +34,25 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def content_version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(files, total bytes, latest modification time) of a file or folder tree.
+
+    A cheap fingerprint of a small table: it changes whenever a file is
+    rewritten, added or removed.  Missing paths give ``(0, 0, 0)``.
+    """
+    fs, hpath = _fs_status(spark, path)
+    if not fs.exists(hpath):
+        return (0, 0, 0)
+    files = fs.listFiles(hpath, True)
+    n = size = latest = 0
+    while files.hasNext():
+        st = files.next()
+        n += 1
+        size += st.getLen()
+        latest = max(latest, st.getModificationTime())
+    return (n, size, latest)
+
+
 def scan_postings(spark: SparkSession, path: str, fmt: str = "jsonl") -> DataFrame:
     """Read a posting batch with the all-string raw schema.
 
@@ -176,8 +195,10 @@ def scan_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a file stream.
 
-    A directory streams its files as they arrive.  A single-file table streams
-    through its folder with a file-name filter.
+    A directory streams its files as they arrive, one split per file block.
+    A single-file table streams through its folder with a file-name filter;
+    it arrives as one split, so it is spread round-robin over the default
+    parallelism, or the CPU-bound text work downstream would run on one core.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -185,4 +206,5 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(parent)
+    stream = reader.option("pathGlobFilter", name).parquet(parent)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
