@@ -6,8 +6,8 @@ key.  Merging a batch rewrites only the buckets its postings fall into:
 
 1. The batch is reduced to per-posting state (map-side combined, so a hot
    posting costs one row per partition).
-2. The touched buckets of the table are read (partition pruning), merged with
-   the batch state and staged under the batch's id.
+2. The batch state is staged under the batch's id; the touched buckets of the
+   table are read (partition pruning), merged with it and staged as well.
 3. The staged buckets replace the table's buckets (dynamic partition
    overwrite), and the batch id is recorded in the table's ledger.
 
@@ -80,28 +80,30 @@ class PostingStateTable:
         if batch_id in self.merged_batches():
             return False
         staged = self.staging_path(batch_id)
-        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
-            batch = posting_state(valid_events).withColumn("bucket", self.bucket_of(F.col("posting_id")))
+        batch_path, merged_path = f"{staged}/batch", f"{staged}/merged"
+        if not path_exists(self.spark, f"{merged_path}/_SUCCESS"):
+            # Without a table yet the batch state is the merged state.  The batch
+            # is reduced and written once; the touched buckets are then read from
+            # its partition folders rather than recomputed.
+            fresh = not path_exists(self.spark, self.state_path)
+            target = merged_path if fresh else batch_path
+            if not path_exists(self.spark, f"{target}/_SUCCESS"):
+                batch = posting_state(valid_events).withColumn("bucket", self.bucket_of(F.col("posting_id")))
+                batch.write.mode("overwrite").partitionBy("bucket").parquet(target)
+            batch = self.spark.read.schema(STATE_SCHEMA).parquet(target)
             touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
             if not touched:
                 self._record(batch_id)
                 return True
-            if path_exists(self.spark, self.state_path):
-                current = (
-                    self.spark.read.schema(STATE_SCHEMA)
-                    .parquet(self.state_path)
-                    .filter(F.col("bucket").isin(touched))
-                    .drop("bucket")
-                )
-                merged = merge_states(current.unionByName(batch.drop("bucket")))
-            else:
-                merged = batch.drop("bucket")
-            merged.withColumn("bucket", self.bucket_of(F.col("posting_id"))).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(staged)
+            if not fresh:
+                current = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).filter(F.col("bucket").isin(touched))
+                merged = merge_states(current.drop("bucket").unionByName(batch.drop("bucket")))
+                merged.withColumn("bucket", self.bucket_of(F.col("posting_id"))).write.mode("overwrite").partitionBy(
+                    "bucket"
+                ).parquet(merged_path)
         (
             self.spark.read.schema(STATE_SCHEMA)
-            .parquet(staged)
+            .parquet(merged_path)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
