@@ -176,3 +176,24 @@ def test_normalization_is_one_narrow_stage(spark, sf001):
     # Validation projections the normalizer does not read are pruned, so its
     # share is an upper bound.
     assert plain + gated <= plan.count("RLIKE") <= plain + gated + base.count("RLIKE")
+
+
+def test_distinct_postings_approx_close_to_exact(spark, sf001, events_rows):
+    events, ids = Counter(), {}
+    for r in events_rows:
+        v = brute.valid(r["posting"])
+        if v is None:
+            continue
+        company = v["company"] or ""
+        events[company] += 1
+        ids.setdefault(company, set()).add(v["posting_id"])
+    got = {r.company: r for r in runs.distinct_postings_approx(spark, sf001).collect()}
+    assert set(got) == set(events)
+    for company, n in events.items():
+        exact = len(ids[company])
+        assert got[company].n_events == n
+        # The sketch counts small cardinalities exactly; larger ones stay within 6%.
+        if exact < 50:
+            assert got[company].approx_postings == exact, company
+        else:
+            assert abs(got[company].approx_postings - exact) <= 0.06 * exact, company
