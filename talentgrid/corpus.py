@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from talentgrid.operators.dimensions import role_dim, skill_dim
 from talentgrid.operators.enrich import Enricher, explode_posting_skills, flatten_with_count
 from talentgrid.operators.validation import valid_postings
-from talentgrid.sources.stage import staged
-from talentgrid.sources.postings_io import content_version
+from talentgrid.sources.stage import write_stage
+from talentgrid.sources.postings_io import content_version, path_exists
 from talentgrid.sources.tables import Corpus, spread, table_path
 
 DIMENSION_TABLES = ("skill_taxonomy", "skill_facets", "role_prototypes")
 
-# Compiled enrichers by (application, table paths, table fingerprints).
+# Compiled enrichers and written normalized postings by (application, table
+# paths, table fingerprints).
 _ENRICHERS: dict[tuple, Enricher] = {}
+_NORMALIZED: dict[tuple, str] = {}
 
 
 class CorpusJobs:
@@ -47,12 +49,7 @@ class CorpusJobs:
         Compiling reads the three dimension tables; the result is reused while
         their files are unchanged, so a rewritten taxonomy is picked up.
         """
-        paths = [table_path(self.root, n) for n in DIMENSION_TABLES]
-        key = (
-            self.spark.sparkContext.applicationId,
-            tuple(paths),
-            tuple(content_version(self.spark, p) for p in paths),
-        )
+        key = self._version_key(DIMENSION_TABLES)
         cached = _ENRICHERS.get(key)
         if cached is None:
             cached = Enricher.from_tables(self.tables.skill_taxonomy, self.tables.skill_facets, self.tables.role_prototypes)
@@ -63,10 +60,28 @@ class CorpusJobs:
     def valid(self) -> DataFrame:
         return valid_postings(spread(self.tables.raw_postings))
 
+    def _version_key(self, tables: tuple[str, ...]) -> tuple:
+        paths = [table_path(self.root, n) for n in tables]
+        return (
+            self.spark.sparkContext.applicationId,
+            tuple(paths),
+            tuple(content_version(self.spark, p) for p in paths),
+        )
+
     @cached_property
     def normalized(self) -> DataFrame:
-        """Normalized postings, written once to the work folder and read back."""
-        return staged(self.enricher.normalize(self.valid), "normalized_postings")
+        """Normalized postings, written once to the work folder and read back.
+
+        The written table is shared by every report of the session while the
+        posting batch and the dimension tables are unchanged, so tagging runs
+        once per corpus version rather than once per report.
+        """
+        key = self._version_key(("raw_postings",) + DIMENSION_TABLES)
+        path = _NORMALIZED.get(key)
+        if path is None or not path_exists(self.spark, f"{path}/_SUCCESS"):
+            path = write_stage(self.enricher.normalize(self.valid), "normalized_postings")
+            _NORMALIZED[key] = path
+        return self.spark.read.parquet(path)
 
     def normalized_lazy(self) -> DataFrame:
         """Normalized postings as one lazy projection (for single-pass reports)."""

@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame
 from talentgrid.session import work_dir
 
 
+def write_stage(df: DataFrame, name: str) -> str:
+    """Write ``df`` as a fresh Parquet table under the work folder; returns its path."""
+    path = f"{work_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}.parquet"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a fresh Parquet table under the work folder and read it back."""
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}.parquet"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_stage(df, name))
