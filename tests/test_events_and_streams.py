@@ -197,3 +197,46 @@ def test_distinct_postings_approx_close_to_exact(spark, sf001, events_rows):
             assert got[company].approx_postings == exact, company
         else:
             assert abs(got[company].approx_postings - exact) <= 0.06 * exact, company
+
+
+def test_skill_trend_matches_brute(spark, sf001, events_rows):
+    import datetime as dt
+
+    skills = brute.skill_dim(sf001)
+    protos = brute.rows(sf001, "role_prototypes")
+    order = [
+        "source", "source_job_id", "url", "title", "company", "jd_text",
+        "salary_raw", "location", "posted_date", "seniority_raw", "fetched_at",
+    ]
+    best = {}
+    for r in events_rows:
+        p = r["posting"]
+        v = brute.valid(p)
+        if v is None:
+            continue
+        t = r["event_time"].replace(tzinfo=None)
+        day = dt.datetime(t.year, t.month, t.day)
+        week = day - dt.timedelta(days=day.weekday())
+        key = (t, tuple((p[c] is not None, p[c] or "") for c in order))
+        slot = (week, v["posting_id"])
+        if slot not in best or key > best[slot][0]:
+            best[slot] = (key, v)
+    counts, totals = Counter(), Counter()
+    for (week, _), (_, v) in best.items():
+        ids = {s["skill_id"] for s in brute.tag(skills, v["title"], v["jd_text"])}
+        role, _ = brute.classify(protos, ids, v["title"])
+        totals[(week, role)] += 1
+        for s in ids:
+            counts[(week, role, s)] += 1
+    want = {}
+    for (week, role, s), n in counts.items():
+        prev = week - dt.timedelta(days=7)
+        prev_share = None
+        if totals[(prev, role)]:
+            prev_share = round(counts[(prev, role, s)] / totals[(prev, role)], 9)
+        want[(week, role, s)] = (n, totals[(week, role)], round(n / totals[(week, role)], 9), prev_share)
+    got = {}
+    for r in runs.skill_trend(spark, sf001).collect():
+        prev = None if r.prev_share is None else round(r.prev_share, 9)
+        got[(r.week_start.replace(tzinfo=None), r.role, r.skill_id)] = (r.n_postings, r.role_total, round(r.share, 9), prev)
+    assert got == want
