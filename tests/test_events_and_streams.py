@@ -240,3 +240,15 @@ def test_skill_trend_matches_brute(spark, sf001, events_rows):
         prev = None if r.prev_share is None else round(r.prev_share, 9)
         got[(r.week_start.replace(tzinfo=None), r.role, r.skill_id)] = (r.n_postings, r.role_total, round(r.share, 9), prev)
     assert got == want
+
+
+def test_streaming_latest_equals_batch_latest(spark, sf001):
+    batch = {
+        r.posting_id: (r.event_time, r.title or "", r.company or "", r.salary_raw or "", r.jd_text or "")
+        for r in runs.latest_postings(spark, sf001).collect()
+    }
+    streamed = {
+        r.posting_id: (r.event_time, r.title, r.company, r.salary_raw, r.jd_text)
+        for r in runs.streaming_latest_postings(spark, sf001).collect()
+    }
+    assert streamed == batch

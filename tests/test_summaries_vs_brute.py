@@ -2,8 +2,9 @@
 
 Flat postings (checked row by row in test_rules_vs_brute) are collected once;
 source counts, role lists, penetration context, the cluster/control summary,
-the seniority pay curve and the approximate medians are recomputed with
-plain loops.
+the seniority pay curve, the approximate medians and the showcase picks are
+recomputed with plain loops, and the whole batch run must return exactly the
+flat postings.
 """
 
 import os
@@ -134,3 +135,40 @@ def test_salary_median_approx_rank_bound(spark, root, flat):
         ranks = [i + 1 for i, v in enumerate(vals) if v == m]
         assert ranks, (k, m)
         assert any(abs(r - n_known / 2) <= 0.01 * n_known + 1 for r in ranks), (k, m, ranks)
+
+
+def test_showcase_postings(spark, root, flat):
+    by_role = defaultdict(list)
+    for p in flat:
+        by_role[p["role"]].append(p)
+    want = set()
+    for role, ps in by_role.items():
+        ranked = sorted(
+            ps,
+            key=lambda p: (
+                not p["ai_inflected"],
+                not p["salary_known"],
+                p["monthly_point"] is None,
+                -(p["monthly_point"] or 0.0),
+                p["posting_id"],
+                p["title"] or "",
+            ),
+        )
+        for i, p in enumerate(ranked[:6], start=1):
+            mp = p["monthly_point"]
+            pay = "—" if mp is None else f"NT${int(mp):,}"
+            want.add((role, i, p["posting_id"], p["title"], p["company"], (p["source"] or "").upper(),
+                      p["ai_inflected"], pay, (p["skill_names"] or "")[:80]))
+    got = {tuple(r) for r in runs.showcase_postings(spark, root).collect()}
+    # Rows equal in every sort key may trade ranks; compare rank-free where that happens.
+    if got != want:
+        assert Counter(r[:1] + r[2:] for r in got) == Counter(r[:1] + r[2:] for r in want)
+        assert {r[:2] for r in got} == {r[:2] for r in want}
+
+
+def test_batch_run_round_trip(spark, root, flat):
+    out = runs.batch_marts_run(spark, root)
+    cols = out.columns
+    want = Counter(tuple(_r(p[c]) for c in cols) for p in flat)
+    got = Counter(tuple(_r(v) for v in r) for r in out.collect())
+    assert got == want
