@@ -2,7 +2,7 @@
 
 The marts themselves are checked in test_rules_vs_brute; here their collected
 rows feed plain-loop versions of the ranking, stratification, curriculum-gap
-and premium-verdict reports.
+premium-verdict, curriculum-gap summary and role headline reports.
 """
 
 import os
@@ -98,3 +98,55 @@ def test_premium_delta(spark, root):
         want.add((p.role, _r(ai), _r(non), _r(delta), verdict, small))
     got = {tuple(_r(v) for v in r) for r in runs.premium_delta(spark, root).collect()}
     assert got == want
+
+
+def test_curriculum_gap_summary(spark, root):
+    gap = defaultdict(list)
+    for r in runs.curriculum_gap(spark, root).collect():
+        gap[r.syllabus_id].append(r)
+    want = set()
+    for s in brute.rows(root, "syllabi"):
+        rows = gap.get(s["syllabus_id"])
+        if not rows:
+            continue
+        strata = {k: [r for r in rows if r.stratum == k] for k in ("foundational", "ai_era")}
+        untaught_ai = sorted((r for r in strata["ai_era"] if not r.taught), key=lambda r: r.rank)
+        biggest = "—"
+        if untaught_ai:
+            top = untaught_ai[0]
+            biggest = f"{top.name} ({round(top.pct_of_role * 100)}%)"
+        want.add(
+            (
+                s["syllabus_id"],
+                s["provider"],
+                s["program"],
+                s["target_role"] or "data_engineer",
+                len(set(s["taught"] or [])),
+                sum(r.taught for r in strata["foundational"]),
+                len(strata["foundational"]),
+                sum(r.taught for r in strata["ai_era"]),
+                len(strata["ai_era"]),
+                biggest,
+            )
+        )
+    assert {tuple(r) for r in runs.curriculum_gap_summary(spark, root).collect()} == want
+
+
+def test_role_headline_numbers(spark, root):
+    pen = {r.role: r for r in runs.role_ai_penetration(spark, root).collect()}
+    pivot = {r.role: r for r in runs.premium_pivot(spark, root).collect()}
+    got = {r.role: r for r in runs.role_headline(spark, root).collect()}
+    roles = [p for p in brute.rows(root, "role_prototypes") if p["role"] != "other"]
+    assert set(got) == {p["role"] for p in roles}
+    for p in roles:
+        g, role = got[p["role"]], p["role"]
+        n = pen[role].n_postings if role in pen else 0
+        share = pen[role].ai_inflected_share if role in pen else None
+        ai, non = pivot[role].ai_median, pivot[role].non_ai_median
+        assert (g.role_label, g.n_postings, _r(g.ai_share)) == (p["role_label"], n, _r(share))
+        assert (_r(g.ai_median), _r(g.non_ai_median)) == (_r(ai), _r(non))
+        assert (g.has_ai_salary, g.has_non_ai_salary) == (ai is not None, non is not None)
+        assert p["role_label"] in g.headline
+        for m in (ai, non):
+            if m is not None:
+                assert f"{int(m):,}" in g.headline or str(int(m)) in g.headline
