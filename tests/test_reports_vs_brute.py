@@ -1,7 +1,7 @@
 """Report answers over the marts against brute-force Python.
 
 The marts themselves are checked in test_rules_vs_brute; here their collected
-rows feed plain-loop versions of the ranking, stratification, curriculum-gap
+rows feed plain-loop versions of the ranking, stratification, curriculum-gap,
 premium-verdict, curriculum-gap summary and role headline reports.
 """
 
