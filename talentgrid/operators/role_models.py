@@ -48,8 +48,13 @@ def _map_literal(vec: dict[str, float]) -> Column:
 
 
 def cosine(ids: Column, vec: dict[str, float]) -> Column:
-    """Cosine of a binary vector (the ids) with a weighted vector; null if either is zero."""
-    norm = math.sqrt(sum(v * v for v in vec.values()))
+    """Cosine of a binary vector (the ids) with a weighted vector; null if either is zero.
+
+    The norm is summed with ``math.fsum``, which rounds the same whatever the
+    order of the entries, so centres rebuilt from collected rows (in no fixed
+    order) give bit-identical similarities and ties always fall to priority.
+    """
+    norm = math.sqrt(math.fsum(v * v for v in vec.values()))
     if norm == 0:
         return F.lit(None).cast("double")
     m = _map_literal(vec)

@@ -2,8 +2,9 @@
 
 The normalized postings (themselves checked row by row in test_rules_vs_brute)
 are collected once; every report is then recomputed with plain loops and
-compared with the Spark result.  The learned classifier is checked by
-held-out accuracy on withheld reviewer labels.
+compared with the Spark result, as are prototype similarity and the
+nearest-prototype clustering.  The learned classifier is checked by held-out
+accuracy on withheld reviewer labels.
 """
 
 import math
@@ -158,3 +159,58 @@ def test_learned_classifier_held_out_accuracy(spark, data_dir):
     labelled.unpersist()
     assert n >= 5
     assert hits / n >= 0.8, (hits, n)
+
+
+def _cos(ids, vec):
+    norm = math.sqrt(math.fsum(v * v for v in vec.values()))
+    if not ids or norm == 0:
+        return None
+    return sum(vec.get(s, 0.0) for s in ids) / (math.sqrt(len(ids)) * norm)
+
+
+def test_prototype_role_clustering(spark, root):
+    rows = [(t.posting_id, [s.skill_id for s in t.skills]) for t in runs.skill_tagging(spark, root).collect()]
+    protos = [p for p in runs.role_dimension(spark, root).collect() if p.role != "other"]
+    priority = {p.role: p.priority for p in protos}
+    centres = {p.role: {} for p in protos}
+    for r in runs.role_skill_weights(spark, root).collect():
+        if r.role in centres:
+            centres[r.role][r.skill_id] = float(r.weight)
+    vectors = [ids for _, ids in rows if ids]
+
+    def assign(cs):
+        out = []
+        for ids in vectors:
+            sims = [((_cos(ids, v) if _cos(ids, v) is not None else -1.0), -priority[r], r) for r, v in cs.items()]
+            out.append(max(sims)[2])
+        return out
+
+    previous, rounds = None, 0
+    for t in range(1, 21):
+        rounds = t
+        current = assign(centres)
+        if previous is not None and current == previous:
+            break
+        if t == 20:
+            break
+        members = {}
+        for ids, role in zip(vectors, current):
+            members.setdefault(role, []).append(ids)
+        for role, group in members.items():
+            counts = Counter(s for ids in group for s in ids)
+            centres[role] = {s: k / len(group) for s, k in counts.items()}
+        previous = current
+
+    got = runs.prototype_role_clustering(spark, root).collect()
+    assert {r.rounds for r in got} == {rounds}
+    assert Counter(r.posting_id for r in got) == Counter(pid for pid, _ in rows)
+    want = Counter()
+    for pid, ids in rows:
+        if not ids:
+            want[(pid, None, None)] += 1
+            continue
+        sim, _, role = max(
+            ((_cos(ids, v) if _cos(ids, v) is not None else -1.0), -priority[r], r) for r, v in centres.items()
+        )
+        want[(pid, role, _r(sim))] += 1
+    assert Counter((r.posting_id, r.cluster_role, _r(r.similarity)) for r in got) == want
