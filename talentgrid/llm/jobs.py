@@ -2,15 +2,62 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.llm.exact_copies import find_copies
 from talentgrid.llm.mixture import mix_sources
+from talentgrid.llm.packing import pack
+from talentgrid.llm.repetition import repetition_report
+from talentgrid.llm.sequence_files import read_documents, write_sequences
 from talentgrid.llm.shards import balanced_shards
+from talentgrid.llm.token_counts import count_tokens
+from talentgrid.session import work_dir
 from talentgrid.sources.tables import read_table
 
 SHARDS = 8
+#: The vocabulary, in the folder that TOKENIZER_DIR names, and the id that ends a document.
+#: It drops white space, so its words can be encoded one by one.
+TOKENIZER, END_ID = "word_bpe_49k.json", 1
+TOKEN_LIMIT = 2048
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word, line and repetition counts of each document, and whether it is clean enough to keep."""
+    return repetition_report(read_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document; counts are kept in the shared work folder for later runs over the same corpus."""
+    cache = f"{work_dir(spark)}/token_counts/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    counts = count_tokens(read_table(spark, root, "documents"), tokenizer_file(), cache, by_word=True)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def sequence_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to sequence files and read every document back from them."""
+    folder = f"{work_dir(spark)}/sequences/{uuid.uuid4().hex}"
+    files = write_sequences(read_table(spark, root, "documents"), folder, tokenizer_file(), END_ID, by_word=True)
+    return read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """The documents' token ids in sequences of 2,048, with little padding and few cuts inside sentences."""
+    return pack(docs, tokenizer_file(), END_ID, by_word=True)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    pieces = packed_documents(read_table(spark, root, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentgrid.llm.columns import spread_hash, words_in
-from talentgrid.llm.thresholds import hash_thresholds
+from talentgrid.llm.thresholds import hash_thresholds, same_key
 from talentgrid.sources.stage import staged
 
 WEIGHTS = (5, 2, 1)
-#: Documents are chosen from the largest class down: over 4 times the source's mean, over half of it, the rest.
-#: Each class makes up for what the one before missed.
+#: Size classes of documents: over 4 times the source's mean, over half of it, the rest.  Each is chosen from by a
+#: threshold of its own, the largest first, and makes up for what the one before missed.
 CLASS_LIMITS = (4.0, 0.5)
 
 
@@ -71,19 +71,18 @@ def mixture_plan(sizes: DataFrame, **targets) -> DataFrame:
     of = plan.select(F.col("source").alias("_source"), "mean")
     classed = sizes.join(of, sizes["source"].eqNullSafe(of["_source"])).select("source", "size", "h", _size_class(F.col("size"), F.col("mean")).alias("class"))
     n = len(CLASS_LIMITS) + 1
-    by_class = classed.groupBy("source").agg(*[F.sum(F.when(F.col("class") <= i, F.col("size")).otherwise(0)).alias(f"upto_{i}") for i in range(n)])
-    by_class = by_class.withColumnRenamed("source", "_source")
-    plan = staged(plan.join(by_class, plan["source"].eqNullSafe(by_class["_source"])).drop("_source").withColumn("got", F.lit(0).cast("long")), "mixture_classes")
+    upto = classed.groupBy(F.col("source").alias("_source")).agg(
+        *[F.sum(F.when(F.col("class") <= i, F.col("size")).otherwise(0)).alias(f"upto_{i}") for i in range(n)]
+    )
+    plan = plan.join(upto, same_key(plan, upto, ("source",))).drop("_source").withColumn("got", F.lit(0).cast("long"))
     for i in range(n):
+        plan = staged(plan, "mixture_classes")
         wanted = F.when(F.col("source_size") > 0, F.col("part") * F.col(f"upto_{i}") / F.col("source_size")).otherwise(F.lit(0.0))
-        budgets = plan.select("source", F.greatest(wanted - F.col("got"), F.lit(0.0)).alias("budget"))
-        cut = hash_thresholds(classed.filter(F.col("class") == i), budgets, "source")
+        cut = hash_thresholds(classed.filter(F.col("class") == i), plan.select("source", (wanted - F.col("got")).alias("budget")), "source")
         cut = cut.select(F.col("source").alias("_source"), F.col("threshold").alias(f"threshold_{i}"), "reached")
-        plan = staged(
-            plan.join(cut, plan["source"].eqNullSafe(cut["_source"])).withColumn("got", F.col("got") + F.col("reached")).drop("_source", "reached"),
-            "mixture_plan",
-        )
-    return plan.select("source", "source_size", "target", "mean", "repeats", F.array(*[f"threshold_{i}" for i in range(n)]).alias("thresholds"))
+        plan = plan.join(cut, same_key(plan, cut, ("source",))).withColumn("got", F.col("got") + F.col("reached")).drop("_source", "reached")
+    thresholds = F.array(*[f"threshold_{i}" for i in range(n)])
+    return staged(plan.select("source", "source_size", "target", "mean", "repeats", thresholds.alias("thresholds")), "mixture_plan")
 
 
 def measured(docs: DataFrame, *keep: str) -> DataFrame:

@@ -8,60 +8,60 @@ key's threshold: a filter, with no sort and no window over rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentgrid.llm.columns import HASH_BITS
+from talentgrid.sources.stage import staged
 
 BUCKET_BITS = 12
 
 
-def hash_thresholds(items: DataFrame, budgets: DataFrame, key: str, levels: int = 2) -> DataFrame:
+def same_key(left: DataFrame, right: DataFrame, key: tuple[str, ...]) -> Column:
+    """Equal in all columns of ``key``, null with null; ``right`` has them with a leading underscore."""
+    return reduce(and_, [left[c].eqNullSafe(right[f"_{c}"]) for c in key])
+
+
+def _divide(items: DataFrame, state: DataFrame, key: tuple[str, ...], level: int, nearest: bool) -> DataFrame:
+    """Divide each key's current bucket: which part of it fits the rest of the budget, and where that part ends."""
+    low = HASH_BITS - BUCKET_BITS * (level + 1)
+    keys = [f"_{c}" for c in key]
+    inside = F.shiftright("h", low + BUCKET_BITS) == F.col("prefix")
+    sums = items.join(state, same_key(items, state, key) & inside).groupBy(*keys, "rest", F.shiftright("h", low).alias("bucket")).agg(F.sum("size").alias("total"))
+    sums = sums.withColumn("through", F.sum("total").over(Window.partitionBy(*keys).orderBy("bucket")))
+    taken = F.col("through") <= F.col("rest")
+    if nearest:
+        taken |= F.col("through") - F.col("rest") < F.col("rest") - (F.col("through") - F.col("total"))
+    return sums.groupBy(*keys).agg(
+        F.coalesce(F.max(F.when(taken, F.col("through"))), F.lit(0)).alias("got"), F.min(F.when(~taken, F.col("bucket"))).alias("boundary")
+    )
+
+
+def hash_thresholds(items: DataFrame, budgets: DataFrame, *key: str) -> DataFrame:
     """For every row of ``budgets`` (``key``, ``budget``): ``threshold`` and ``reached``.
 
     ``items`` has ``key``, ``h`` (from ``spread_hash``) and ``size``.  ``reached``
     is the total size of the key's items whose ``h`` is below ``threshold``; it
-    differs from the budget by less than the items of one last-level bucket.  A
-    key without items, or with a budget of 0 or less, gets threshold 0 unless the
-    nearest total lies above it.  Null is a key like any other.
+    differs from the budget by less than the items of one second-level bucket.  A
+    key without items reaches 0.  Null is a key like any other.
     """
-    state = budgets.select(
-        F.col(key), F.col("budget").cast("double").alias("rest"), F.lit(0).cast("long").alias("prefix"), F.lit(0).cast("long").alias("reached")
+    low = HASH_BITS - 2 * BUCKET_BITS
+    keys = [f"_{c}" for c in key]
+    state = budgets.select(*[F.col(c).alias(f"_{c}") for c in key], F.col("budget").cast("double").alias("rest"), F.lit(0).cast("long").alias("prefix"))
+    first = _divide(items, state, key, 0, False).select(*[F.col(c).alias(f"_{c}") for c in keys], "got", "boundary")
+    # A key without a boundary bucket is taken whole: its prefix lies past every hash.
+    first = state.join(first, same_key(state, first, tuple(keys)), "left").select(
+        *keys,
+        (F.col("rest") - F.coalesce("got", F.lit(0))).alias("rest"),
+        F.coalesce("boundary", F.lit(1 << BUCKET_BITS)).alias("prefix"),
+        F.coalesce("got", F.lit(0)).alias("reached"),
+    )
+    first = staged(first, "hash_thresholds")
+    second = _divide(items, first, key, 1, True).select(*[F.col(c).alias(f"_{c}") for c in keys], "got", "boundary")
+    end = F.coalesce("boundary", F.shiftleft(F.col("prefix") + 1, BUCKET_BITS))
+    return first.join(second, same_key(first, second, tuple(keys)), "left").select(
+        *[F.col(f"_{c}").alias(c) for c in key], F.shiftleft(end, low).alias("threshold"), (F.col("reached") + F.coalesce("got", F.lit(0))).alias("reached")
     )
-    for level in range(levels):
-        low = HASH_BITS - BUCKET_BITS * (level + 1)
-        within = state.select(F.col(key).alias("_key"), "prefix")
-        bucket = F.shiftright("h", low)
-        inside = F.shiftright("h", low + BUCKET_BITS) == F.col("prefix")
-        sums = (
-            items.join(within, items[key].eqNullSafe(within["_key"]) & inside)
-            .groupBy(items[key], bucket.alias("bucket"))
-            .agg(F.sum("size").alias("total"))
-        )
-        upto = Window.partitionBy(key).orderBy("bucket")
-        sums = sums.withColumn("through", F.sum("total").over(upto)).withColumnRenamed(key, "_key")
-        last = level == levels - 1
-        fits = F.col("through") <= F.col("rest")
-        nearer = F.col("through") - F.col("rest") < F.col("rest") - (F.col("through") - F.col("total"))
-        taken = (fits | nearer) if last else fits
-        state = (
-            state.join(sums, state[key].eqNullSafe(sums["_key"]), "left")
-            .groupBy(state[key], "rest", "prefix", "reached")
-            .agg(
-                F.coalesce(F.max(F.when(taken, F.col("through"))), F.lit(0)).alias("got"),
-                F.min(F.when(~taken, F.col("bucket"))).alias("boundary"),
-            )
-            .select(
-                key,
-                (F.col("rest") - F.col("got")).alias("rest"),
-                # All buckets taken: the next prefix lies just past this one, and holds no item of it.
-                F.coalesce("boundary", F.shiftleft(F.col("prefix") + 1, BUCKET_BITS)).alias("prefix"),
-                (F.col("reached") + F.col("got")).alias("reached"),
-                F.col("boundary").isNull().alias("whole"),
-            )
-        )
-        if not last:
-            # A key that is taken whole has nothing left to divide: a prefix past every hash keeps it so.
-            state = state.withColumn("prefix", F.when(F.col("whole"), F.lit(1 << (BUCKET_BITS * (level + 1)))).otherwise(F.col("prefix")))
-        state = state.drop("whole")
-    return state.select(key, F.shiftleft("prefix", HASH_BITS - BUCKET_BITS * levels).alias("threshold"), "reached")
