@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from talentgrid.llm.exact_copies import find_copies
 from talentgrid.llm.mixture import mix_sources
+from talentgrid.llm.near_copies import near_copies
 from talentgrid.llm.packing import pack
 from talentgrid.llm.repetition import repetition_report
 from talentgrid.llm.sequence_files import read_documents, write_sequences
@@ -82,3 +83,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
     placed = balanced_shards(docs, SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near copies, named by its smallest id."""
+    return near_copies(read_table(spark, root, "documents"))
