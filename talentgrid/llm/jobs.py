@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from talentgrid.llm.packing import pack
 from talentgrid.llm.repetition import repetition_report
 from talentgrid.llm.sequence_files import read_documents, write_sequences
 from talentgrid.llm.shards import balanced_shards
+from talentgrid.llm.surrogates import surrogate_rows
 from talentgrid.llm.token_counts import count_tokens
+from talentgrid.llm.toxicity import score_toxicity
 from talentgrid.session import work_dir
 from talentgrid.sources.tables import read_table
 
@@ -88,3 +91,19 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near copies, named by its smallest id."""
     return near_copies(read_table(spark, root, "documents"))
+
+
+def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced.
+
+    The environment variable SURROGATE_KEY holds the key that makes surrogates the
+    same from run to run; without it, each run uses a key of its own.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    rows = surrogate_rows(read_table(spark, root, "documents"), key)
+    return rows.select("row.doc_id", "row.text", "n_entities")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier learned from the labelled ones."""
+    return score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
