@@ -7,7 +7,8 @@ of their rarest shingles, the one with the lowest digest is the pivot, and the
 others belong to its region.  Two sets that link always share such a shingle, hence
 a region.
 
-Everything within the radius of a pivot is linked to it and needs no comparison
+Outlines of a few hundred bytes bound the distances from below, so whole sets are
+fetched only where documents may link.  Everything within the radius of a pivot is linked to it and needs no comparison
 among itself.  What lies outside may link to other outsiders, or, by the triangle
 inequality, to documents near the boundary; these windows go on to a join of their
 own, with new pivots, until nothing is left outside.  No link between two groups is
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from talentgrid.llm.links import connected
-from talentgrid.llm.shingles import as_binary, set_digests, shingle_sets
+from talentgrid.llm.shingles import as_binary, folded, outline_distances, outlines, read_outlines, set_digests, shingle_sets
 from talentgrid.llm.words import groups
 from talentgrid.sources.stage import staged
 
@@ -42,14 +43,14 @@ REGION_BYTES = 4_000_000
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that is common in this task."""
-    names = ["doc_id", "n_shingles", "node", "common"]
+    names = ["doc_id", "n_shingles", "node", "common", "outline"]
     often: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         done = 0
         for part in groups(batch["text"]):
             sets, counts = shingle_sets(part)
             ids = batch["doc_id"].slice(done, len(part))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(counts), pa.array(set_digests(sets, counts)), pa.nulls(len(part), pa.int64())], names)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(counts), pa.array(set_digests(sets, counts)), pa.nulls(len(part), pa.int64()), outlines(sets, counts)], names)
             done += len(part)
             value, count = np.unique(sets, return_counts=True)
             often.append((value[count > 1], count[count > 1]))
@@ -57,7 +58,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value, place = np.unique(np.concatenate([v for v, _ in often]), return_inverse=True)
         count = np.bincount(place, np.concatenate([c for _, c in often]), len(value)).astype(np.int64)
         value, count = value[count >= COMMON_IN_TASK].astype(np.int64), count[count >= COMMON_IN_TASK]
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(value), pa.int64()), pa.array(count), pa.nulls(len(value), pa.int64()), pa.array(value)], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(value), pa.int64()), pa.array(count), pa.nulls(len(value), pa.int64()), pa.array(value), pa.nulls(len(value), pa.binary())], names)
 
 
 def _common_shingles(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -186,22 +187,61 @@ def join_region(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _join_rest(members: DataFrame) -> DataFrame:
-    """Links among what remains of the regions (``pivot``, ``node``, ``shingles``).
+@F.arrow_udf(DoubleType())
+def least_distance(a: pa.Array, b: pa.Array) -> pa.Array:
+    out = []
+    for x, y in zip(read_outlines(a), read_outlines(b), strict=True):
+        size = min(len(x), len(y))
+        out.append(float(outline_distances(folded(x, size), folded(y, size))))
+    return pa.array(out, pa.float64())
 
-    A region is divided into blocks of limited size, and every pair of blocks is a task's work.
-    """
 
-    def join(rows: pa.Table) -> pa.Table:
-        nodes = rows["node"].to_numpy()
-        found = join_region([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]])
-        return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
+def join_cells(members: DataFrame, contents: DataFrame, join, schema: str) -> DataFrame:
+    """Apply ``join`` to the members of each region (``pivot``, ``node``) with their ``contents`` (``node`` and one more column).
 
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum(F.length("shingles")) / REGION_BYTES).cast("int").alias("blocks"))
+    A large region is divided into blocks, and every pair of blocks is a part.  A
+    task handles several small parts one after the other.
+    """
+    content = next(c for c in contents.columns if c != "node")
+    lengths = contents.select("node", F.length(content).alias("length"))
+    sizes = members.join(lengths, "node").groupBy("pivot").agg(F.sum("length").alias("size"))
+    blocks = staged(sizes.withColumn("blocks", F.ceil(F.col("size") / REGION_BYTES).cast("int")), "region_sizes")
+    tasks = 1 + (blocks.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0) // REGION_BYTES
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = members.join(blocks, "pivot").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
-    return cells.groupBy("pivot", "i", "j").applyInArrow(join, "a long, b long")
+    cell = F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))
+    cells = cells.select("pivot", "node", cell.alias("cell"), F.pmod(cell, F.lit(tasks)).alias("task")).join(contents, "node")
+
+    def each(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("cell").combine_chunks()
+        ends = np.r_[np.flatnonzero(np.diff(rows["cell"].to_numpy())) + 1, len(rows)]
+        found = [join(rows.slice(a, b - a)) for a, b in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist(), strict=True)]
+        return pa.concat_tables(found)
+
+    return cells.groupBy("task").applyInArrow(each, schema)
+
+
+def possible_partners(rows: pa.Table) -> pa.Table:
+    """Who of a region may link to another one there, judged by outlines."""
+    outline = read_outlines(rows["outline"].combine_chunks())
+    sizes = np.array([len(x) for x in outline])
+    keep = np.zeros(len(outline), bool)
+    for size in np.unique(sizes):
+        # Sets that link have similar sizes: their outlines are equally long, or one is twice as long.
+        own, longer = np.flatnonzero(sizes == size), np.flatnonzero(sizes == 2 * size)
+        both = np.r_[own, longer]
+        table = np.stack([folded(outline[i], size) for i in both])
+        for k in range(min(len(own), len(both) - 1)):
+            near = outline_distances(table[k], table[k + 1 :]) <= RADIUS
+            keep[both[k + 1 :][near]] = True
+            keep[both[k]] |= near.any()
+    return rows.select(["pivot", "node"]).filter(pa.array(keep))
+
+
+def region_links(rows: pa.Table) -> pa.Table:
+    nodes = rows["node"].to_numpy()
+    found = join_region([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]])
+    return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -214,21 +254,38 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ignored, and an empty table gives an empty result.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    summaries = staged(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, node long, common long"), "shingle_summaries")
-    rows = summaries.filter("common IS NULL").drop("common")
+    summaries = staged(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, node long, common long, outline binary"), "shingle_summaries")
+    rows = summaries.filter("common IS NULL").select("doc_id", "n_shingles", "node")
     pairs = staged(_regions(docs, *_common_shingles(summaries)), "regions")
 
     nodes = rows.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = pairs.select("node").unionByName(pairs.select(F.col("pivot").alias("node"))).distinct()
-    sets = staged(_sets_of(docs, staged(nodes.join(members, "node", "left_semi"), "region_members")), "region_sets")
-    at_pivot = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    measured = pairs.join(sets, "node").join(at_pivot, "pivot").select("pivot", "node", jaccard_distance("pivot_shingles", "shingles").alias("distance"))
-    measured = staged(measured, "pivot_distances")
+    known = summaries.filter("n_shingles > 0 AND common IS NULL").select("node", "outline").join(members, "node", "left_semi")
+    known = staged(known.groupBy("node").agg(F.first("outline").alias("outline")), "outlines")
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return staged(_sets_of(docs, staged(nodes.join(wanted.distinct(), "node", "left_semi"), "region_members")), "region_sets")
+
+    at_pivot = known.select(F.col("node").alias("pivot"), F.col("outline").alias("pivot_outline"))
+    bounds = pairs.join(known, "node").join(at_pivot, "pivot").select("pivot", "node", least_distance("pivot_outline", "outline").alias("distance"))
+    bounds = staged(bounds, "pivot_bounds")
     near = F.col("distance") <= RADIUS
 
+    close = bounds.filter(near)
+    sets = sets_of(close.select("node").union(close.select("pivot")))
+    at_pivot = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    exact = close.select("pivot", "node").join(sets, "node").join(at_pivot, "pivot")
+    exact = exact.select("pivot", "node", jaccard_distance("pivot_shingles", "shingles").alias("distance"))
+    measured = staged(exact.unionByName(bounds.filter(~near)), "pivot_distances")
+
+    # A region with somebody outside goes on, without those near the pivot whom no outsider can reach.
     outside = measured.filter(~near).groupBy("pivot").agg(F.min("distance").alias("nearest"))
-    rest = measured.join(outside, "pivot").filter(~near | (F.col("distance") >= F.col("nearest") - RADIUS - 1e-9))
-    links = measured.filter(near).select(F.col("pivot").alias("a"), F.col("node").alias("b")).unionByName(_join_rest(rest.select("pivot", "node").join(sets, "node")))
+    rest = measured.join(outside, "pivot").filter(~near | (F.col("distance") >= F.col("nearest") - RADIUS - 1e-9)).select("pivot", "node")
+    several = rest.groupBy("pivot").count().filter("count > 1").select("pivot")
+    rest = staged(rest.join(several, "pivot", "left_semi"), "region_rest")
+    partners = staged(join_cells(rest, known, possible_partners, "pivot long, node long").distinct(), "region_partners")
+    found = join_cells(partners, sets_of(partners.select("node")), region_links, "a long, b long")
+    links = measured.filter(near).select(F.col("pivot").alias("a"), F.col("node").alias("b")).unionByName(found)
     roots = connected(links)
 
     grouped = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

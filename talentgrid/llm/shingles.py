@@ -10,6 +10,8 @@ import xxhash
 from talentgrid.llm.words import numbered_words
 
 WIDTH = 5
+#: The fewest counts in the outline of a set; larger sets have one for two to four shingles.
+OUTLINE = 128
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,3 +58,31 @@ def set_digests(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def as_binary(sets: np.ndarray, counts: np.ndarray) -> pa.Array:
     offsets = np.r_[0, np.cumsum(counts)].astype(np.int32) * 8
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(sets))])
+
+
+def outlines(sets: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For every set, how many of its shingles fall into each part of all hashes, in order.
+
+    Two sets are never closer than their outlines: merging shingles can only add to
+    what they share and take from what they have together.
+    """
+    bits = np.maximum(int(np.log2(OUTLINE)), np.log2(np.maximum(counts, 2)).astype(np.int64) - 1)
+    sizes = 1 << bits
+    ends = np.cumsum(sizes)
+    place = (sets >> np.repeat((64 - bits).astype(np.uint64), counts)).astype(np.int64) + np.repeat(ends - sizes, counts)
+    table = np.bincount(place, minlength=int(sizes.sum())).astype(np.uint16)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32) * 2), pa.py_buffer(table)])
+
+
+def read_outlines(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint16).astype(np.int32) for x in column]
+
+
+def folded(outline: np.ndarray, size: int) -> np.ndarray:
+    """The outline with fewer counts, each the sum of neighbours."""
+    return outline if len(outline) == size else outline.reshape(size, -1).sum(1)
+
+
+def outline_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The Jaccard distance of equally long outlines: at most that of their sets."""
+    return 1 - np.minimum(a, b).sum(-1) / np.maximum(1, np.maximum(a, b).sum(-1))

@@ -7,6 +7,7 @@ import pytest
 from talentgrid.llm import near_copies as module
 from talentgrid.llm.links import connected
 from talentgrid.llm.near_copies import join_region, near_copies, without_near_copies
+from talentgrid.llm.shingles import folded, outline_distances, outlines, read_outlines
 from tests.llm.rows import clashing, documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +78,16 @@ def test_region_join_connects_what_pairs_connect():
         assert components(sets, found) == components(sets, links_of(sets))
 
 
+def test_outlines_bound_the_distance():
+    rng = random.Random(7)
+    for _ in range(50):
+        a = {rng.getrandbits(64) for _ in range(rng.randrange(1, 4000))}
+        b = set(rng.sample(sorted(a), len(a) * 9 // 10)) | {rng.getrandbits(64) for _ in range(rng.randrange(50))}
+        x, y = (read_outlines(outlines(np.array(sorted(s), np.uint64), np.array([len(s)])))[0] for s in (a, b))
+        x, y = (folded(o, min(len(x), len(y))) for o in (x, y))
+        assert outline_distances(x, y) <= 1 - len(a & b) / len(a | b) + 1e-12
+
+
 def test_connected_groups(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)]
