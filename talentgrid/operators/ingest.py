@@ -51,7 +51,6 @@ CAKE_LOCATION_MAX_CHARS = 80
 # Company-name markers and navigation labels skipped when reading a 104 header.
 COMPANY_MARKERS = ("公司", "股份", "有限", "銀行", "科技", "集團", "Inc", "Ltd", "Co.")
 NAV_LABELS = ("104人力銀行", "翻譯", "請選取語言")
-HEADER_LINKS_PER_SELECTOR = 10
 
 ITEM_SCHEMA = T.StructType(
     [
@@ -135,8 +134,8 @@ def blocked_response_filter(search: DataFrame, detail: DataFrame, pages: DataFra
 
 
 # -- search replies and listings --------------------------------------------------------
-def flatten_search_results(search: DataFrame, limit: int = LISTING_LIMIT) -> DataFrame:
-    """Listing items from keyword-search replies: the first ``limit`` of each reply.
+def flatten_search_results(search: DataFrame, limit: int | None = LISTING_LIMIT) -> DataFrame:
+    """Listing items from keyword-search replies: the first ``limit`` of each reply, or all for None.
 
     Only status-200 replies whose body is JSON with an array at ``data.list``
     give items; ``item`` is the item's JSON text.
@@ -147,7 +146,7 @@ def flatten_search_results(search: DataFrame, limit: int = LISTING_LIMIT) -> Dat
     return parsed.select(
         "keyword",
         "keyword_ord",
-        F.posexplode(F.slice(F.col("b.data.list"), 1, limit)).alias("pos", "item"),
+        F.posexplode(F.col("b.data.list") if limit is None else F.slice("b.data.list", 1, limit)).alias("pos", "item"),
     ).filter(F.col("item").isNotNull())
 
 
@@ -191,7 +190,8 @@ def detail_payloads(detail: DataFrame) -> DataFrame:
     """
     objects = detail.filter((F.col("status") == 200) & F.col("body").rlike("^\\s*\\{")).filter(is_json(F.col("body")))
     best = objects.groupBy("job_id").agg(F.max("body").alias("body"))
-    has_data = F.get_json_object("body", "$.data").isNotNull()
+    # Only an object holds the detail; a text or number under the key does not.
+    has_data = F.coalesce(F.get_json_object("body", "$.data").startswith("{"), F.lit(False))
     payload = F.when(has_data, F.get_json_object("body", "$.data")).otherwise(F.col("body"))
     return best.select(F.col("job_id").alias("_d_job_id"), F.from_json(payload, DETAIL_FIELDS).alias("d"))
 
@@ -320,9 +320,9 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def _anchor_texts(fragment: Column, limit: int) -> Column:
+def _anchor_texts(fragment: Column) -> Column:
     texts = F.regexp_extract_all(fragment, F.lit("(?is)<a\\b[^>]*>(.*?)</a>"), 1)
-    return F.transform(F.slice(texts, 1, limit), lambda t: inner_text(t))
+    return F.transform(texts, lambda t: inner_text(t))
 
 
 def _block_with_class(html: Column, cls_regex: str) -> Column:
@@ -334,9 +334,9 @@ def _block_with_class(html: Column, cls_regex: str) -> Column:
 def company_candidates_104(html: Column) -> Column:
     header = F.regexp_extract(html, "(?is)<header\\b[^>]*>(.*?)</header>", 1)
     lists = F.concat(
-        _anchor_texts(header, HEADER_LINKS_PER_SELECTOR),
-        _anchor_texts(_block_with_class(html, "job-header"), HEADER_LINKS_PER_SELECTOR),
-        _anchor_texts(_block_with_class(html, "cust"), HEADER_LINKS_PER_SELECTOR),
+        _anchor_texts(header),
+        _anchor_texts(_block_with_class(html, "job-header")),
+        _anchor_texts(_block_with_class(html, "cust")),
     )
     return F.filter(
         lists,
@@ -412,8 +412,8 @@ def cake_salary_element(html: Column) -> Column:
     return F.try_element_at(F.filter(cands, lambda t: (t != "") & t.rlike(CAKE_SALARY_REGEX)), F.lit(1))
 
 
-def job_links(html: Column, source: Column, limit: int = LINK_LIMIT) -> Column:
-    """Job links of a search page in document order: first occurrences, first ``limit``."""
+def job_links(html: Column, source: Column, limit: int | None = LINK_LIMIT) -> Column:
+    """Job links of a search page in document order: first occurrences, the first ``limit`` or all for None."""
     hrefs = F.transform(
         F.regexp_extract_all(html, F.lit("(?is)<a\\s[^>]*?\\bhref\\s*=\\s*(\"[^\"]*\"|'[^']*'|[^\\s>'\"]+)"), 1),
         lambda h: html_entities(F.regexp_replace(h, "^[\"']|[\"']$", "")),
@@ -425,10 +425,11 @@ def job_links(html: Column, source: Column, limit: int = LINK_LIMIT) -> Column:
         F.array_distinct(F.filter(hrefs, lambda h: (F.instr(h, "/companies/") > 0) & (F.instr(h, "/jobs/") > 0))),
         lambda h: canonical_url(h, F.lit("cake")),
     )
-    return F.slice(F.when(source == "cake", links_cake).otherwise(links_104), 1, limit)
+    links = F.when(source == "cake", links_cake).otherwise(links_104)
+    return links if limit is None else F.slice(links, 1, limit)
 
 
-def harvest_job_links(pages: DataFrame, limit: int = LINK_LIMIT) -> DataFrame:
+def harvest_job_links(pages: DataFrame, limit: int | None = LINK_LIMIT) -> DataFrame:
     """Job links found on stored search pages; blocked pages give none."""
     search = pages.filter(F.col("keyword_ord").isNotNull() & ~page_blocked(F.col("html")))
     return search.select(

@@ -127,7 +127,7 @@ def source_counts(valid: DataFrame) -> DataFrame:
 
 def available_roles(flat: DataFrame, roles: DataFrame) -> DataFrame:
     """Analysis roles with postings, in display order, one marked as the default."""
-    present = analysis_roles(roles).join(flat.select("role"), "role", "left_semi")
+    present = analysis_roles(roles).join(flat.select("role").distinct(), "role", "left_semi")
     first = Window.orderBy("display_order", "role")
     ranked = present.withColumn("_rank", F.row_number().over(first)).withColumn(
         "_has_default", F.max(F.col("role") == F.lit(DEFAULT_FOCUS_ROLE)).over(Window.partitionBy())

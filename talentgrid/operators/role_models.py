@@ -149,15 +149,9 @@ def classifier_features(tagged: DataFrame, scorer: RoleScorer) -> DataFrame:
     )
 
 
-def labelled_examples(features: DataFrame, labels: DataFrame, valid: DataFrame) -> DataFrame:
-    """Feature rows with their reviewer role, for postings whose id occurs once among the valid rows.
-
-    An id seen more than once may name different texts, so its label cannot be
-    tied to one feature row.
-    """
-    once = valid.groupBy("posting_id").count().filter(F.col("count") == 1).select("posting_id")
-    roles = labels.select("posting_id", "role").join(once, "posting_id", "left_semi")
-    return features.join(roles, "posting_id", "inner")
+def labelled_examples(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Feature rows with their reviewer role; a label holds for every row of its posting id."""
+    return features.join(labels.select("posting_id", "role"), "posting_id", "inner")
 
 
 def train_role_classifier(labelled: DataFrame):

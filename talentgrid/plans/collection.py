@@ -70,7 +70,7 @@ def page_collection(
     yet are written to ``queue_path`` as the next fetch list.
     """
     stamp = _clock(clock)
-    harvested = ingest.harvest_job_links(pages)
+    harvested = ingest.harvest_job_links(pages, None)
     links_104 = harvested.filter(F.col("source") == "104").select("source", "url")
     links_cake = ingest.dedup_links(harvested).select(F.lit("cake").alias("source"), "url")
     queue = links_104.unionByName(links_cake)
@@ -88,7 +88,7 @@ def page_collection(
     job_pages = pages.filter(F.col("keyword_ord").isNull())
     listings = None
     if search is not None:
-        listings = ingest.first_listing_per_job(ingest.flatten_search_results(search))
+        listings = ingest.first_listing_per_job(ingest.flatten_search_results(search, None))
     raw = ingest.pages_to_postings(job_pages, listings)
     _publish(raw, log_path, snapshot_path, stamp)
     return raw

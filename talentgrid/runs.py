@@ -491,7 +491,7 @@ def location_line_detection(spark: SparkSession, root: str) -> DataFrame:
 def page_postings(spark: SparkSession, root: str) -> DataFrame:
     """Raw postings from stored job pages, backfilled from their listings."""
     t = CorpusJobs(spark, root).tables
-    listings = ingest.first_listing_per_job(ingest.flatten_search_results(t.search_responses))
+    listings = ingest.first_listing_per_job(ingest.flatten_search_results(t.search_responses, None))
     return ingest.pages_to_postings(t.stored_pages, listings)
 
 
@@ -577,10 +577,8 @@ def learned_role_classifier(spark: SparkSession, root: str) -> DataFrame:
         ),
         "classifier_features",
     )
-    labelled = role_models.labelled_examples(features, c.tables.role_labels, c.valid)
+    labelled = role_models.labelled_examples(features, c.tables.role_labels)
     if labelled.select("role").distinct().limit(2).count() < 2:
-        # Too few distinct labels to learn from: fall back to the rule scorer's choice.
-        rule = c.enricher.classify(c.enricher.role_scores(tagged))
-        return rule.select("posting_id", F.col("role").alias("predicted_role"), F.lit(1.0).alias("confidence"))
+        raise ValueError("role_labels must name at least two roles of valid postings to learn from")
     model = role_models.train_role_classifier(labelled)
     return role_models.predict_roles(model, features)

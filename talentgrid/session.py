@@ -29,12 +29,14 @@ def local_session(app: str = "talentgrid", cores: str = "*", shuffle_partitions:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) is a fresh folder created and registered.
+    On a cluster this is ``spark.checkpoint.dir``, which must be set.  Only a
+    local session without it gets a fresh folder, which all its tasks can see.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     # The key is fixed once the session starts, so the folder is registered
     # with the context only.
     fresh = tempfile.mkdtemp(prefix="talentgrid-work-")

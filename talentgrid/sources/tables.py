@@ -24,11 +24,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_ordered(spark: SparkSession, root: str, name: str, ordinal: str = "file_ord") -> DataFrame:
     """Read a small dimension table whose row order is significant.
 
-    ``monotonically_increasing_id`` grows with the partition index and the row
-    position inside it, and file splits are numbered in file offset order, so
-    the id orders rows as they are stored.
+    Spark may read large files first, so the order is that of the file names and
+    of the rows inside each file.
     """
-    return read_table(spark, root, name).withColumn(ordinal, F.monotonically_increasing_id())
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return read_table(spark, root, name).select("*", place.alias(ordinal))
 
 
 class Corpus:

@@ -150,7 +150,7 @@ def test_learned_classifier_held_out_accuracy(spark, data_dir):
     features = role_models.with_title_text(role_models.classifier_features(tagged, c.enricher.roles)).select(
         "posting_id", "rule_features", "skill_text", "title_text"
     )
-    labelled = role_models.labelled_examples(features, c.tables.role_labels, c.valid).cache()
+    labelled = role_models.labelled_examples(features, c.tables.role_labels).cache()
     train, held = labelled.randomSplit([0.8, 0.2], seed=7)
     model = role_models.train_role_classifier(train)
     predicted = role_models.predict_roles(model, held.drop("role"))
