@@ -1,33 +1,28 @@
 """An upsert sink for the current-postings table, keyed by ``posting_id``.
 
 The table holds mergeable per-posting state (newest version, first and last
-sighting, sighting count) as Parquet, partitioned into hash buckets of the
-key.  Merging a batch rewrites only the buckets its postings fall into:
-
-1. The batch is reduced to per-posting state (map-side combined, so a hot
-   posting costs one row per partition).
-2. The batch state is staged under the batch's id; the touched buckets of the
-   table are read (partition pruning), merged with it and staged as well.
-3. The staged buckets replace the table's buckets (dynamic partition
-   overwrite), and the batch id is recorded in the table's ledger.
-
-A batch id already in the ledger is skipped, so re-running a merged batch
-changes nothing.  A run that dies after staging resumes from the staged data,
-never from a half-written table.  Because the state aggregates are
-associative and commutative, batches may arrive in any split and any order.
+sighting, sighting count).  A merge reduces its batch to one row per posting
+and appends these under the batch's own id; no other batch's rows are read or
+written, so a merge costs as much as its batch, however large the table is.
+Reading merges the batches.  The state aggregates are associative and
+commutative, so batches may arrive in any split and any order.
+
+A batch whose folder is marked complete is skipped when it comes again.  A
+batch that was lost on its way is written again beside what is left of the
+first attempt, and readers count each of its postings once.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentgrid.operators.events import merge_states, posting_state
-from talentgrid.sources.postings_io import path_exists
 from talentgrid.schemas import RAW_POSTING
-
-DEFAULT_BUCKETS = 64
+from talentgrid.sources.postings_io import path_exists
 
 STATE_SCHEMA = T.StructType(
     [
@@ -39,78 +34,37 @@ STATE_SCHEMA = T.StructType(
         T.StructField("first_seen", T.TimestampType()),
         T.StructField("last_seen", T.TimestampType()),
         T.StructField("n_sightings", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("batch_id", T.StringType()),
     ]
 )
 
 
 class PostingStateTable:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
 
     @property
     def state_path(self) -> str:
         return f"{self.path}/state"
 
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.path}/ledger"
-
-    def staging_path(self, batch_id: str) -> str:
-        return f"{self.path}/staging/{batch_id}"
-
-    def bucket_of(self, key) -> F.Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def batch_path(self, batch_id: str) -> str:
+        return f"{self.state_path}/batch_id={quote(batch_id, safe='')}"
 
     def read(self) -> DataFrame:
         """The merged state, one row per posting id."""
         if not path_exists(self.spark, self.state_path):
-            return self.spark.createDataFrame([], STATE_SCHEMA).drop("bucket")
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).drop("bucket")
-
-    def merged_batches(self) -> set[str]:
-        if not path_exists(self.spark, self.ledger_path):
-            return set()
-        return {r["batch_id"] for r in self.spark.read.parquet(self.ledger_path).select("batch_id").collect()}
+            return self.spark.createDataFrame([], STATE_SCHEMA).drop("batch_id")
+        states = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
+        # One shuffle serves both steps: a posting has at most one row per batch and attempt.
+        attempts = states.repartition("posting_id").groupBy("posting_id", "batch_id")
+        once = attempts.agg(*[F.max(c).alias(c) for c in ("latest", "last_seen", "n_sightings")], F.min("first_seen").alias("first_seen"))
+        return merge_states(once)
 
     def merge(self, valid_events: DataFrame, batch_id: str) -> bool:
         """Merge one batch of valid events; returns False when it was merged before."""
-        if batch_id in self.merged_batches():
+        path = self.batch_path(batch_id)
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
             return False
-        staged = self.staging_path(batch_id)
-        batch_path, merged_path = f"{staged}/batch", f"{staged}/merged"
-        if not path_exists(self.spark, f"{merged_path}/_SUCCESS"):
-            # Without a table yet the batch state is the merged state.  The batch
-            # is reduced and written once; the touched buckets are then read from
-            # its partition folders rather than recomputed.
-            fresh = not path_exists(self.spark, self.state_path)
-            target = merged_path if fresh else batch_path
-            if not path_exists(self.spark, f"{target}/_SUCCESS"):
-                batch = posting_state(valid_events).withColumn("bucket", self.bucket_of(F.col("posting_id")))
-                batch.write.mode("overwrite").partitionBy("bucket").parquet(target)
-            batch = self.spark.read.schema(STATE_SCHEMA).parquet(target)
-            touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-            if not touched:
-                self._record(batch_id)
-                return True
-            if not fresh:
-                current = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).filter(F.col("bucket").isin(touched))
-                merged = merge_states(current.drop("bucket").unionByName(batch.drop("bucket")))
-                merged.withColumn("bucket", self.bucket_of(F.col("posting_id"))).write.mode("overwrite").partitionBy(
-                    "bucket"
-                ).parquet(merged_path)
-        (
-            self.spark.read.schema(STATE_SCHEMA)
-            .parquet(merged_path)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.state_path)
-        )
-        self._record(batch_id)
+        posting_state(valid_events).write.mode("append").parquet(path)
         return True
-
-    def _record(self, batch_id: str) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.ledger_path)

@@ -68,36 +68,28 @@ def test_upsert_any_split_any_order_idempotent(spark, sf001):
     assert n == valid.count()
 
 
-class _DiesBeforeLedger(PostingStateTable):
-    """Loses its executor after the table is rewritten but before the batch is recorded."""
-
-    die = True
-
-    def _record(self, batch_id):
-        if self.die:
-            self.die = False
-            raise RuntimeError("lost before the ledger write")
-        super()._record(batch_id)
-
-
-def test_upsert_rerun_after_failure_counts_once(spark, sf001):
+def test_upsert_retry_after_another_batch_loses_and_repeats_nothing(spark, sf001):
     events = CorpusJobs(spark, sf001).tables.posting_events
     valid = ev.valid_events(events).withColumn("_part", F.pmod(F.xxhash64("event_time", "posting_id"), F.lit(2)))
+    first, second = (valid.filter(F.col("_part") == i).drop("_part") for i in (0, 1))
     whole = PostingStateTable(spark, tempfile.mkdtemp(prefix="upsert-whole-"))
     whole.merge(valid.drop("_part"), "all")
-    path = tempfile.mkdtemp(prefix="upsert-rerun-")
-    for i in (0, 1):
-        batch = valid.filter(F.col("_part") == i).drop("_part")
-        with pytest.raises(RuntimeError):
-            _DiesBeforeLedger(spark, path).merge(batch, f"part-{i}")
-        t = _DiesBeforeLedger(spark, path)
-        t.die = False
-        assert t.merge(batch, f"part-{i}")
-    got = ev.current_postings(PostingStateTable(spark, path).read()).collect()
+    table = PostingStateTable(spark, tempfile.mkdtemp(prefix="upsert-rerun-"))
+    # The first batch's rows arrive, but its run ends before the batch is marked complete.
+    assert table.merge(first, "day 1/2")
+    os.remove(f"{table.batch_path('day 1/2')}/_SUCCESS")
+    assert table.merge(second, "day 2/2")
+    assert table.merge(first, "day 1/2")
+    assert not table.merge(first, "day 1/2")
+    got = ev.current_postings(table.read()).collect()
     want = ev.current_postings(whole.read()).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, want))
 
 
+def test_upsert_table_without_batches_is_empty(spark):
+    assert PostingStateTable(spark, tempfile.mkdtemp(prefix="upsert-new-")).read().count() == 0
+
+
 def _split_events(spark, sf001, n_files):
     d = tempfile.mkdtemp(prefix="events-split-")
     events = spark.read.parquet(os.path.join(sf001, "posting_events.parquet"))
