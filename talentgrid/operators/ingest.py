@@ -31,6 +31,8 @@ BLOCK_MARKERS = ("just a moment", "cloudflare", "cf-mitigated", "cf-chl")
 BLOCKED_TITLES = ("just a moment", "attention required")
 BLOCKED_PAGE_MARKERS = ("cf-mitigated", "cf-chl")
 BLOCKED_STATUSES = (403, 503)
+# Headings of the pages that web servers send in place of the one asked for.
+ERROR_HEADING = "(?i)^[45][0-9]{2} (bad request|unauthorized|forbidden|not found|gone|too many requests|internal server error|bad gateway|service unavailable|gateway time-?out)"
 
 # Labels whose following element holds salary, location and experience.
 LABEL_SALARY = "工作待遇"
@@ -38,12 +40,9 @@ LABEL_LOCATION = "上班地點"
 LABEL_EXPERIENCE = "工作經歷"
 # Substrings that make a 104 page line look like pay.
 SALARY_TOKENS_104 = ("薪", "待遇", "NT$", "TWD")
-# Cake pay line: an amount followed by a currency, a period word, a
-# "negotiable" word, or "TWD / 月" (case-insensitive).
-CAKE_SALARY_REGEX = (
-    "(?i)(?:\\d[\\d,]*\\s*(?:[~\\-至]\\s*\\d[\\d,]*)?\\s*\\+?\\s*(?:TWD|NT\\$|NTD|新台幣)"
-    "|月薪|年薪|時薪|面議|negotiable|TWD\\s*/\\s*月)"
-)
+# What makes a Cake page line look like pay: a currency right after a digit, or one of these words.
+CURRENCIES = ("TWD", "NT$", "NTD", "新台幣")
+PAY_WORDS = ("月薪", "年薪", "時薪", "面議", "negotiable")
 # Known Taiwanese cities, and the extra place words recognised on Cake.
 CITIES = ("台北", "新北", "桃園", "新竹", "台中", "台南", "高雄")
 CAKE_PLACES = CITIES + ("Taipei", "Hsinchu", "Taichung", "Kaohsiung", "remote", "遠端")
@@ -317,6 +316,7 @@ def extract_page_text(pages: DataFrame) -> DataFrame:
         lines.alias("lines"),
         h1.alias("h1"),
         F.when((F.col("source") == "104") & (h1 == ""), F.coalesce(F.try_element_at(lines, F.lit(1)), F.lit(""))).otherwise(h1).alias("title"),
+        "html",
     )
 
 
@@ -386,10 +386,16 @@ def extract_labelled_values(pages: DataFrame) -> DataFrame:
     )
 
 
+def names_cake_pay(line: Column) -> Column:
+    """Whether a line of a Cake page names an amount of money or a pay word."""
+    amount = "[0-9],*\\s*\\+?\\s*(" + "|".join(c.replace("$", "\\$") for c in CURRENCIES) + ")"
+    return line.rlike(f"(?i){amount}") | _contains_any(F.lower(line), PAY_WORDS) | line.rlike("(?i)TWD\\s*/\\s*月")
+
+
 def salary_line(lines: Column, source: Column) -> Column:
     """First line that looks like pay (board-specific rules); ``""`` when none."""
     line_104 = F.try_element_at(F.filter(lines, lambda l: _contains_any(l, SALARY_TOKENS_104)), F.lit(1))
-    line_cake = F.try_element_at(F.filter(lines, lambda l: l.rlike(CAKE_SALARY_REGEX)), F.lit(1))
+    line_cake = F.try_element_at(F.filter(lines, names_cake_pay), F.lit(1))
     return F.coalesce(F.when(source == "cake", line_cake).otherwise(line_104), F.lit(""))
 
 
@@ -409,7 +415,7 @@ def cake_salary_element(html: Column) -> Column:
     with_currency = F.filter(texts, lambda t: (F.instr(t, "TWD") > 0) | (F.instr(t, "NT$") > 0))
     classed = inner_text(_block_with_class(html, "salary"))
     cands = F.concat(with_currency, F.array(classed))
-    return F.try_element_at(F.filter(cands, lambda t: (t != "") & t.rlike(CAKE_SALARY_REGEX)), F.lit(1))
+    return F.try_element_at(F.filter(cands, lambda t: (t != "") & names_cake_pay(t)), F.lit(1))
 
 
 def job_links(html: Column, source: Column, limit: int | None = LINK_LIMIT) -> Column:
@@ -471,19 +477,16 @@ def first_listing_per_job(items: DataFrame) -> DataFrame:
 
 
 def pages_to_postings(pages: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """Raw postings from stored job pages, optionally backfilled from their listings.
+    """Raw postings from stored job pages, one for each, optionally backfilled from their listings.
 
     Precedence per field: the page's own element, then the listing, then a
-    line of the page text that looks right.  A listing description the page
-    text lacks is appended to it.
+    line of the page text that looks right for its board.  A listing
+    description the page text lacks is appended to it.  Bot checks and error
+    pages of web servers give no posting.
     """
-    texts = extract_page_text(pages).join(
-        pages.select(F.col("url").alias("_u"), F.col("fetched_at").alias("_f"), "html"),
-        (F.col("url") == F.col("_u")) & (F.col("fetched_at") == F.col("_f")),
-        "inner",
-    ).drop("_u", "_f")
+    texts = extract_page_text(pages).filter(~F.col("h1").rlike(ERROR_HEADING))
     src, html, lines = F.col("source"), F.col("html"), F.col("lines")
-    df = texts.withColumn("_job_id", url_job_id(F.col("url"), src)).withColumn("_body", F.array_join(lines, "\n"))
+    df = texts.withColumn("_job_id", url_job_id(canonical_url(F.col("url"), src), src)).withColumn("_body", F.array_join(lines, "\n"))
     if listings is not None:
         df = df.join(listings, (src == "104") & (F.col("_job_id") == F.col("_l_job_id")), "left")
         lst = F.col("listing")
@@ -511,18 +514,9 @@ def pages_to_postings(pages: DataFrame, listings: DataFrame | None = None) -> Da
         F.coalesce(first_non_empty(F.col("title"), l_title), F.lit("")).alias("title"),
         F.coalesce(first_non_empty(extract_company(html, src), l_company), F.lit("")).alias("company"),
         body.alias("jd_text"),
-        F.coalesce(first_non_empty(own_salary, l_salary, salary_line(body_lines, F.lit("104"))), F.lit("")).alias("salary_raw"),
-        F.coalesce(first_non_empty(own_location, l_location, location_line(body_lines, F.lit("104"))), F.lit("")).alias("location"),
+        F.coalesce(first_non_empty(own_salary, l_salary, salary_line(body_lines, src)), F.lit("")).alias("salary_raw"),
+        F.coalesce(first_non_empty(own_location, l_location, location_line(body_lines, src)), F.lit("")).alias("location"),
         F.lit(None).cast("string").alias("posted_date"),
         F.coalesce(first_non_empty(own_seniority, l_period), F.lit("")).alias("seniority_raw"),
         F.date_format(F.col("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("fetched_at"),
     )
-
-
-def union_sources(*raws: DataFrame) -> DataFrame:
-    """Concatenate raw batches from several collectors, keeping duplicates."""
-    out = raws[0]
-    for r in raws[1:]:
-        out = out.unionByName(r, allowMissingColumns=True)
-    return out
-
