@@ -131,6 +131,8 @@ class SkillMatcher:
         rows = skills.select(*cols).limit(MAX_SKILLS + 1).collect()
         if len(rows) > MAX_SKILLS:
             raise ValueError(f"skill dimension exceeds {MAX_SKILLS} rows; split the taxonomy")
+        if ord_col:
+            rows.sort(key=lambda r: r[ord_col])
         specs = []
         for i, r in enumerate(rows):
             aliases = []
@@ -146,7 +148,7 @@ class SkillMatcher:
                     ai_era=bool(r["ai_era"]),
                     aliases=tuple(aliases),
                     gated=bool(r["require_context"]),
-                    order=int(r[ord_col]) if ord_col and r[ord_col] is not None else i,
+                    order=i,
                 )
             )
         return cls(specs, **kwargs)
