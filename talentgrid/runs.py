@@ -9,6 +9,7 @@ points a data team schedules; the operators they compose live in
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -383,11 +384,11 @@ def streaming_window_skill_counts(spark: SparkSession, root: str) -> DataFrame:
     return streams.read_window_skill_counts(spark, paths)
 
 
-def streaming_event_dedup_watermark(spark: SparkSession, root: str, horizon: str = "7 days") -> DataFrame:
-    """First sighting of each posting within a time horizon of the stream."""
+def streaming_event_dedup_watermark(spark: SparkSession, root: str, horizon: timedelta = timedelta(days=7)) -> DataFrame:
+    """Sightings of the event stream without repeats of a posting within a time horizon."""
     paths = _stream_paths(spark, "event_dedup")
-    streams.dedup_within_horizon(_event_stream(spark, root), paths, horizon)
-    return spark.read.parquet(paths.output)
+    streams.collect_sightings(_event_stream(spark, root), paths)
+    return streams.read_first_sightings(spark, paths, horizon)
 
 
 def streaming_role_penetration(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ split into micro-batches.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from talentgrid.functions.time import utc_day_start
 from talentgrid.operators import marts as mart_ops
 from talentgrid.operators.enrich import Enricher, explode_posting_skills, flat_columns
-from talentgrid.operators.events import raw_content
+from talentgrid.operators.events import first_sightings, raw_content
 from talentgrid.operators.validation import validate_postings
 from talentgrid.sources.upsert import PostingStateTable
 
@@ -125,16 +126,20 @@ def read_window_skill_counts(spark: SparkSession, paths: StreamPaths) -> DataFra
     )
 
 
-def dedup_within_horizon(events: DataFrame, paths: StreamPaths, horizon: str = "7 days", available_now: bool = True):
-    """Drop repeated sightings of a posting within ``horizon``, keeping the first.
+def collect_sightings(events: DataFrame, paths: StreamPaths, available_now: bool = True):
+    """Append every valid sighting of the stream to a Parquet table."""
+    writer = valid_event_postings(events).select("posting_id", "event_time", "_raw").writeStream.format("parquet")
+    writer = writer.option("checkpointLocation", paths.checkpoint).option("path", paths.output)
+    return _run(writer.outputMode("append"), available_now)
+
 
-    The watermark bounds the dedup state: a posting id is remembered until the
-    stream's event time passes its first sighting by the horizon.
+def read_first_sightings(spark: SparkSession, paths: StreamPaths, horizon: timedelta = timedelta(days=7)) -> DataFrame:
+    """The sightings collected so far without repeats within ``horizon``.
+
+    They are picked on reading, since a late event may be earlier than one that
+    was already there.  So the result doesn't depend on how the stream was cut.
     """
-    valid = valid_event_postings(events).drop("_raw")
-    deduped = valid.withWatermark("event_time", horizon).dropDuplicatesWithinWatermark(["posting_id"])
-    writer = deduped.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint).option("path", paths.output)
-    return _run(writer.outputMode("append"), available_now)
+    return first_sightings(spark.read.parquet(paths.output), horizon)
 
 
 def role_penetration(events: DataFrame, enricher: Enricher, paths: StreamPaths, available_now: bool = True):
@@ -173,7 +178,8 @@ def marts_refresh(events: DataFrame, enricher: Enricher, roles: DataFrame, paths
         batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("epoch").parquet(facts_path)
-        facts = spark.read.parquet(facts_path).drop("epoch")
+        # A batch without valid events writes no file that a schema could be read from.
+        facts = spark.read.schema(batch.schema).parquet(facts_path)
         flat = facts.select(*flat_columns(), F.size("skills").alias("skill_count"))
         posting_skills = explode_posting_skills(facts)
         mart_ops.role_ai_penetration(flat, roles).write.mode("overwrite").parquet(paths.table("role_ai_penetration"))

@@ -3,6 +3,7 @@
 import os
 import tempfile
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,6 +120,43 @@ def test_stream_equals_batch_across_restart(spark, sf001):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
+def test_first_sightings_match_brute_force_however_the_stream_is_cut(spark, sf001, events_rows):
+    horizon = timedelta(days=7)
+    times = {}
+    for r in events_rows:
+        v = brute.valid(r["posting"])
+        if v is not None:
+            times.setdefault(v["posting_id"], set()).add(r["event_time"].replace(tzinfo=None))
+    want = set()
+    for posting_id, seen in times.items():
+        last = None
+        for t in sorted(seen):
+            if last is None or t - last >= horizon:
+                want.add((posting_id, t))
+                last = t
+    assert len(want) > len(times)
+    whole = runs.streaming_event_dedup_watermark(spark, sf001, horizon).collect()
+    assert len(whole) == len(want) and {(r.posting_id, r.event_time) for r in whole} == want
+    d, schema = _split_events(spark, sf001, 3)
+    paths = streams.StreamPaths(tempfile.mkdtemp(prefix="stream-sightings-"))
+    files = tempfile.mkdtemp(prefix="events-cut-")
+    for i in (2, 0, 1):
+        os.rename(f"{d}/part-{i}.parquet", f"{files}/part-{i}.parquet")
+        streams.collect_sightings(stream_table(spark, files, schema, 1), paths)
+    assert Counter(map(tuple, streams.read_first_sightings(spark, paths, horizon).collect())) == Counter(map(tuple, whole))
+
+
+def test_marts_refresh_starts_with_a_batch_without_valid_events(spark, sf0001):
+    events = spark.read.parquet(os.path.join(sf0001, "posting_events.parquet"))
+    files = tempfile.mkdtemp(prefix="events-invalid-")
+    no_source = events.withColumn("posting", F.col("posting").withField("source", F.lit(None).cast("string")))
+    no_source.coalesce(1).write.mode("append").parquet(files)
+    c = CorpusJobs(spark, sf0001)
+    paths = streams.StreamPaths(tempfile.mkdtemp(prefix="stream-marts-"))
+    streams.marts_refresh(stream_table(spark, files, events.schema, 1), c.enricher, c.roles, paths)
+    assert spark.read.parquet(paths.table("role_skill_demand")).count() == 0
+
+
 def test_streaming_penetration_equals_batch(spark, sf001):
     got = {r.role: (r.n_postings, r.ai_inflected) for r in runs.streaming_role_penetration(spark, sf001).collect()}
     c = CorpusJobs(spark, sf001)
