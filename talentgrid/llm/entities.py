@@ -14,7 +14,8 @@ NUMBER = re.compile(
     r"|(?P<card>(?<![\d.-])(?:\d{13,19}|\d{4}([ -])\d{4}\3\d{4}\3\d{4}|\d{4}([ -])\d{6}\4\d{5})(?![\d-]))"
     r"|(?P<phone>(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15})(?!\d))"
 )
-SECRET = re.compile(r"(?i)\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?([\w+/-]{16,})")
+#: A secret has letters or digits; lines to fill in have none.
+SECRET = re.compile(r"(?i)\b(?:token|secret|password|api[_-]?key)\s*[=:]\s*[\"']?(?=[_+/-]*[^\W_])([\w+/-]{16,})")
 #: Titles that announce a name, by the gender they tell.
 TITLES = {
     "m": "Mr Herr Monsieur Señor господин г-н",
@@ -28,6 +29,8 @@ SOUNDS = {
     "latin": ("bdfgklmnprstv", "aeiou", {"given-m": "nrs", "given-f": "a", "given": "e", "family": "klt"}),
     "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"given-m": "нрс", "given-f": "а", "given": "е", "family": "влк"}),
 }
+#: After so many attempts a made-up number gets longer.
+NUMBER_ATTEMPTS = 8
 
 
 class Found(NamedTuple):
@@ -59,6 +62,12 @@ def _names(text: str) -> Iterator[Found]:
             yield Found(m.start(), m.end(), kinds[m[0]], m[0].lower())
 
 
+def _number(original: str, kind: str) -> str:
+    """The digits that tell a number from others, however it is written."""
+    digits = re.sub(r"\D", "", original)
+    return digits[-10:] if kind == "phone" else digits
+
+
 def find_entities(text: str) -> list[Found]:
     """Emails, IP addresses, payment cards, phone numbers, secrets and names after a title, in order, without overlaps."""
     found = []
@@ -70,7 +79,7 @@ def find_entities(text: str) -> list[Found]:
         if m["ip"]:
             found.append(Found(*m.span(), "ip", m[0]))
         elif m["phone"]:
-            found.append(Found(*m.span(), "phone", digits[-10:]))
+            found.append(Found(*m.span(), "phone", _number(m[0], "phone")))
         elif digits[0] in "3456" and passes_luhn(digits):
             found.append(Found(*m.span(), "card", digits))
     found += _names(text)
@@ -90,15 +99,22 @@ def _numbers(key: str, *what: str) -> Iterator[int]:
 
 
 def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
-    """A made-up value in the place of ``value``; other attempts give other ones."""
+    """A made-up value in the place of ``value``; other attempts give other ones.
+
+    Later attempts give longer ones, so there is always a free one.  Numbers, of which
+    there are many of each length, keep theirs for more attempts.
+    """
     n = _numbers(key, kind, value, str(attempt))
     if kind == "ip":
+        if attempt >= NUMBER_ATTEMPTS:
+            return "2001:db8:" + ":".join(f"{next(n) * 256 + next(n):x}" for _ in range(6))
         return ".".join(str(1 + next(n) % 254) for _ in range(4))
-    if kind == "card":
-        body = value[0] + "".join(str(next(n) % 10) for _ in value[2:])
+    if kind in ("card", "phone"):
+        digits = "".join(str(next(n) % 10) for _ in range(len(value) + attempt // NUMBER_ATTEMPTS))
+        if kind == "phone":
+            return digits
+        body = value[0] + digits[2:]
         return next(body + str(d) for d in range(10) if passes_luhn(body + str(d)))
-    if kind == "phone":
-        return "".join(str(next(n) % 10) for _ in value)
     if kind in ("email", "secret"):
         name, at, domain = value.partition("@")
         host, dot, top = domain.rpartition(".")
@@ -109,11 +125,10 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
                 return "0123456789abcdef"[next(n) % 16]
             return str(next(n) % 10) if c.isdigit() else chr(97 + next(n) % 26) if c.isalpha() else c
 
-        return "".join(map(like, name)) + at + "".join(map(like, host)) + dot + top
+        return "".join(map(like, name + "x" * (attempt // 2))) + at + "".join(map(like, host)) + dot + top
     if "一" <= value[0] <= "鿿":
-        return "".join(chr(0x4E00 + (next(n) * 256 + next(n)) % 0x5000) for _ in value)
+        return "".join(chr(0x4E00 + (next(n) * 256 + next(n)) % 0x5000) for _ in range(len(value) + attempt // 2))
     first, vowels, ends = SOUNDS["cyrillic" if "Ѐ" <= value[0] <= "ӿ" else "latin"]
-    # Longer names on later attempts: there is always a free one.
     parts = [first[next(n) % len(first)] + vowels[next(n) % len(vowels)] for _ in range(2 + attempt // 2 + next(n) % 2)]
     return "".join(parts) + first[next(n) % len(first)] * (kind == "given-f") + ends[kind][next(n) % len(ends[kind])]
 
@@ -121,10 +136,11 @@ def surrogate(kind: str, value: str, attempt: int, key: str) -> str:
 def in_format(original: str, kind: str, value: str) -> str:
     """Write a surrogate the way the original was written: its separators, prefix and capitals."""
     if kind in ("card", "phone"):
-        digits, out = list(value), []
+        own = len(_number(original, kind))
+        digits, out = list(value[:own]), []
         for c in reversed(original):
             out.append(digits.pop() if c.isdigit() and digits else c)
-        return "".join(reversed(out))
+        return "".join(reversed(out)) + value[own:]
     if original.isupper():
         return value.upper()
     return value.capitalize() if kind.startswith(("given", "family")) and original[0].isupper() else value
