@@ -1,9 +1,11 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
-
-Documents are linked when they share a ``link`` value.  Linked documents start in
-hashed shards; in every round each of them may move to the shard that holds most
-of its neighbours, as far as that shard's quota lasts.  Documents without a
-neighbour can go anywhere, so they come last and even the shards out.
+"""Even shards that keep linked documents together.
+
+Documents are linked when they share a ``link`` value, so every group is known from
+the start and is placed as a whole.  The large groups, of which there can only be a
+few for each shard, go one by one to the fullest shard that has room for them; a
+group that fits nowhere is divided among as few shards as possible.  Small groups
+follow by size.  Documents without a neighbour can go anywhere, so they come last
+and even the shards out.
 """
 
 from __future__ import annotations
@@ -11,88 +13,60 @@ from __future__ import annotations
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentgrid.llm.columns import HASH_BITS, running_total, spread_hash
-from talentgrid.llm.thresholds import BUCKET_BITS, hash_thresholds
+from talentgrid.llm.columns import running_total, spread_hash
 from talentgrid.sources.stage import staged
 
-#: Free documents are placed from the largest down, in these multiples of their mean size; small ones correct what large ones leave uneven.
+#: Documents and small groups are placed from the largest down, in these multiples of their mean size; small ones correct what large ones leave uneven.
 SIZE_STEPS = (8.0, 1.0, 0.2)
+#: A group is large if fewer than so many of its size fill a shard.
+LARGE_PARTS = 1000
 
 
 def _loads(rows: DataFrame, shards: int) -> list[int]:
     """Total size by shard: as many numbers as there are shards."""
-    found = {r["shard"]: r["load"] for r in rows.filter(F.col("shard").isNotNull()).groupBy("shard").agg(F.sum("size").alias("load")).collect()}
+    found = {r["shard"]: r["load"] for r in rows.groupBy("shard").agg(F.sum("size").alias("load")).collect()}
     return [found.get(s, 0) for s in range(shards)]
 
 
-def _by_shard(values: list[float], shard: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), shard + 1)
-
-
-def _start(docs: DataFrame, shards: int) -> DataFrame:
-    """Documents with at least one neighbour in hashed shards, the others in none yet."""
-    linked = docs.filter(F.col("link").isNotNull()).groupBy("link").count().filter("count > 1").select(F.col("link").alias("_link"))
-    rows = docs.withColumn("h", spread_hash(F.col("doc_id"))).join(linked, docs["link"] == F.col("_link"), "left")
-    shard = F.when(F.col("_link").isNotNull(), F.pmod("h", F.lit(shards)).cast("int"))
-    return staged(rows.withColumn("shard", shard).drop("_link"), "shard_labels")
-
-
-def _propagate(rows: DataFrame, shards: int, quota: float) -> DataFrame | None:
-    """One round of moves towards the neighbours; None if no document wants to move where there is room."""
-    rooms = [quota - load for load in _loads(rows, shards)]
-    held = rows.filter(F.col("shard").isNotNull()).groupBy("link", "shard").agg(F.sum("size").alias("held"))
-    # A full shard attracts nobody new; a group that cannot follow its largest part gathers in the next one.
-    held = held.withColumn("open", _by_shard(rooms, F.col("shard")) > 0)
-    best = held.groupBy("link").agg(
-        F.max(F.when(F.col("open"), F.struct("held", (-F.col("shard")).alias("s")))).alias("pull"), F.sum("held").alias("all")
-    ).filter("pull IS NOT NULL").select(F.col("link").alias("_link"), (-F.col("pull.s")).alias("to"))
-    joined = rows.join(best, rows["link"] == F.col("_link"), "left").drop("_link")
-    # Who stands in a full shard stays there: it holds as much of the group as it can.
-    moves = F.col("to").isNotNull() & (F.col("to") != F.col("shard")) & (_by_shard(rooms, F.col("shard")) > 0)
-    # Documents are admitted in the order of their link's hash, so that a group moves as a whole.
-    order = F.shiftleft(F.shiftright(spread_hash(F.col("link")), HASH_BITS - BUCKET_BITS), HASH_BITS - BUCKET_BITS)
-    order = order + F.shiftright("h", BUCKET_BITS)
-    wishes = staged(joined.withColumn("to", F.when(moves, F.col("to"))).withColumn("order", order), "shard_wishes")
-    wanted = wishes.filter(F.col("to").isNotNull())
-    if wanted.isEmpty():
-        return None
-    spark = rows.sparkSession
-    budgets = spark.createDataFrame([(s, float(max(0.0, room))) for s, room in enumerate(rooms)], "to int, budget double")
-    items = wanted.select("to", F.col("order").alias("h"), "size")
-    cut = hash_thresholds(items, budgets, "to").select(F.col("to").alias("_to"), "threshold")
-    moved = wishes.join(cut, wishes["to"] == cut["_to"], "left")
-    admitted = F.coalesce(F.col("order") < F.col("threshold"), F.lit(False))
-    return staged(moved.withColumn("shard", F.when(admitted, F.col("to")).otherwise(F.col("shard"))).drop("to", "_to", "order", "threshold"), "shard_labels")
-
-
-def _release(rows: DataFrame, shards: int, quota: float) -> DataFrame:
-    """Take out of every shard what exceeds its quota."""
-    budgets = rows.sparkSession.createDataFrame([(s, quota) for s in range(shards)], "shard int, budget double")
-    cut = hash_thresholds(rows.filter(F.col("shard").isNotNull()).select("shard", "h", "size"), budgets, "shard")
-    cut = cut.select(F.col("shard").alias("_shard"), "threshold")
-    keeps = F.col("h") < F.col("threshold")
-    return rows.join(cut, rows["shard"] == cut["_shard"], "left").withColumn("shard", F.when(keeps, F.col("shard"))).drop("_shard", "threshold")
-
-
-def _fill(rows: DataFrame, shards: int) -> DataFrame:
-    """Place the documents that have no shard yet where most room is left, the largest ones first."""
-    free = rows.filter(F.col("shard").isNull())
+def place_large(groups: list[tuple[int, int]], shards: int, quota: float) -> tuple[list[tuple[int, float, float, int]], list[float]]:
+    """Where groups (link, size) go, and what each shard then holds.
+
+    A place is a link, from where to where in the running total of its sizes, and a shard.
+    """
+    places, loads = [], [0.0] * shards
+    for link, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        start = 0.0
+        while start < size:
+            left = size - start
+            fits = [s for s in range(shards) if quota - loads[s] >= left - 1e-6 * quota]
+            # Without a shard for all that is left, the emptiest takes as much as it can.
+            shard = max(fits, key=lambda s: loads[s]) if fits else min(range(shards), key=lambda s: loads[s])
+            taken = left if fits else min(left, quota - loads[shard])
+            if taken <= 1e-6 * quota:
+                taken = left
+            places.append((link, start, start + taken, shard))
+            loads[shard] += taken
+            start += taken
+    return places, loads
+
+
+def _fill(free: DataFrame, loads: list[float], quota: float) -> tuple[DataFrame, list[float]]:
+    """Give each row of ``free`` (``h``, ``doc_id``, ``size``) a ``shard`` where most room is left, the largest ones first."""
+    shards = len(loads)
+    placed = free.limit(0).withColumn("shard", F.lit(0))
     mean = free.agg(F.avg("size")).first()[0]
     if mean is None:
-        return rows
-    total = rows.agg(F.sum("size")).first()[0]
-    placed = rows.filter(F.col("shard").isNotNull())
-    loads = _loads(rows, shards)
+        return placed, loads
     limits = [float("inf"), *[mean * s for s in SIZE_STEPS], -1.0]
     for above, least in zip(limits, limits[1:], strict=False):
         part = free.filter((F.col("size") <= above) & (F.col("size") > least))
         amount = part.agg(F.sum("size")).first()[0]
         if not amount:
             continue
-        rooms = [max(0.0, total / shards - load) for load in loads]
+        rooms = [max(0.0, quota - load) for load in loads]
         ends = [end * amount / (sum(rooms) or 1.0) for end in accumulate(rooms)]
         part = running_total(part, F.col("size"), (), ("h", "doc_id"), "_before")
         middle = F.col("_before") + F.col("size") / 2
@@ -100,25 +74,43 @@ def _fill(rows: DataFrame, shards: int) -> DataFrame:
         part = staged(part.withColumn("shard", shard.cast("int")).drop("_before"), "shard_fill")
         loads = [a + b for a, b in zip(loads, _loads(part, shards), strict=True)]
         placed = placed.unionByName(part)
-    return placed
+    return placed, loads
 
 
-def balanced_shards(docs: DataFrame, shards: int = 8, rounds: int = 6) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Add ``shard`` and ``slot`` to ``docs`` (``doc_id``, ``size`` over 0, ``link``; all are kept).
 
-    Shard sizes differ by about one small document.  Documents of one ``link``
-    share a shard unless the link exceeds what a shard may hold; then it fills as
-    few shards as the rounds bring about.  ``slot`` counts a shard's documents from
-    0 without gaps.  A null ``link`` links nothing.  Repeated rows are separate
-    documents; those that agree in every column may swap slots.  An empty table
-    gives an empty result.
+    Shard sizes differ by about one small document, or one small group if all
+    documents are linked.  Documents of one ``link`` share a shard unless no shard has
+    room for them; then they fill as few shards as possible.  ``slot`` counts a
+    shard's documents from 0 without gaps.  A null ``link`` links nothing.  Repeated
+    rows are separate documents; those that agree in every column may swap slots.  An
+    empty table gives an empty result.
     """
-    rows = _start(docs, shards)
+    rows = staged(docs.withColumn("h", spread_hash(F.col("doc_id"))), "shard_documents")
     quota = (rows.agg(F.sum("size")).first()[0] or 0) / shards
-    for _ in range(rounds):
-        moved = _propagate(rows, shards, quota)
-        if moved is None:
-            break
-        rows = moved
-    rows = _fill(staged(_release(rows, shards, quota), "shard_labels"), shards)
-    return running_total(rows, F.lit(1), ("shard",), ("h", "doc_id", "size"), "slot").drop("h")
+    groups = rows.filter("link IS NOT NULL").groupBy("link").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    groups = staged(groups.filter("n > 1").select("link", "size"), "linked_groups")
+    is_large = F.col("size") * LARGE_PARTS > quota
+    places, loads = place_large([(g["link"], g["size"]) for g in groups.filter(is_large).collect()], shards, quota)
+
+    # Large groups are few: their places go to all rows, and no task gathers a group.
+    table = rows.sparkSession.createDataFrame(places, f"_link {docs.schema['link'].dataType.simpleString()}, start double, end double, shard int")
+    parts = table.groupBy("_link").agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("_parts"))
+    rows = rows.join(F.broadcast(parts), rows["link"] == F.col("_link"), "left").drop("_link")
+    whole = rows.filter(F.size("_parts") == 1).withColumn("shard", F.col("_parts")[0]["shard"])
+    divided = running_total(rows.filter(F.size("_parts") > 1), F.col("size"), ("link",), ("h", "doc_id"), "_before")
+    within = F.filter("_parts", lambda p: p["end"] > F.col("_before") + F.col("size") / 2)
+    divided = divided.withColumn("shard", within[0]["shard"]).drop("_before")
+
+    small = groups.filter(~is_large).select(F.col("link").alias("doc_id"), spread_hash(F.col("link")).alias("h"), "size")
+    homes, loads = _fill(small, loads, quota)
+    homes = homes.select(F.col("doc_id").alias("_link"), "shard")
+    others = rows.filter("_parts IS NULL").drop("_parts")
+    linked = others.filter("link IS NOT NULL")
+    linked = staged(linked.join(homes, linked["link"] == homes["_link"], "left").drop("_link"), "shard_groups")
+    alone = linked.filter("shard IS NULL").drop("shard").unionByName(others.filter("link IS NULL"))
+    alone, _ = _fill(alone, loads, quota)
+
+    placed = reduce(DataFrame.unionByName, [whole.drop("_parts"), divided.drop("_parts"), linked.filter("shard IS NOT NULL"), alone])
+    return running_total(staged(placed, "shard_labels"), F.lit(1), ("shard",), ("h", "doc_id", "size"), "slot").drop("h")

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from talentgrid.llm.shards import balanced_shards
 
 
@@ -43,3 +45,17 @@ def test_odd_rows(spark):
     rows = [(None, 1, None, "n"), (1, 5, 7, "n"), (1, 5, 7, "n"), (2, 100000, None, None)]
     check(balanced_shards(table(spark, rows)).collect(), 4)
     check(balanced_shards(table(spark, [(i, 1, 3, "n") for i in range(100)])).collect(), 100)
+
+
+@pytest.mark.parametrize("copies", [2, 20, 300])
+def test_groups_stay_whole_if_all_documents_are_linked(spark, copies):
+    rng = random.Random(2)
+    rows = [(i, 50 + rng.randrange(50), i // copies, "n") for i in range(6000)]
+    got = balanced_shards(table(spark, rows)).collect()
+    sizes = check(got, 6000)
+    assert max(sizes) - min(sizes) < 0.01 * sum(sizes) / 8
+    homes = {}
+    for r in got:
+        homes.setdefault(r["link"], set()).add(r["shard"])
+    # Even shards leave at most one group at the border of each.
+    assert sum(len(h) > 1 for h in homes.values()) < 8
