@@ -87,7 +87,7 @@ def mixture_plan(sizes: DataFrame, **targets) -> DataFrame:
 
 def measured(docs: DataFrame, *keep: str) -> DataFrame:
     """``source``, ``size`` (words; null text: 0) and the fixed hash ``h`` of every document."""
-    return docs.select(*keep, "source", words_in(F.col("text")).alias("size"), spread_hash(F.col("doc_id")).alias("h"))
+    return docs.select(*keep, "source", words_in(F.col("text")).alias("size"), spread_hash(F.col("doc_id"), F.xxhash64("text")).alias("h"))
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -106,8 +106,8 @@ def mix_sources(docs: DataFrame, **targets) -> DataFrame:
 
     Needs ``doc_id``, ``text`` and ``source``; other columns are ignored.  A null
     source is a source of its own, after all others.  Rows with a null or empty
-    text have size 0.  Repeated rows, and rows with a null or repeated ``doc_id``,
-    are each counted, and chosen together.  An empty table gives an empty result.
+    text have size 0.  Repeated rows are each counted, and chosen together; rows that
+    share only a ``doc_id``, or have none, are chosen one by one.  An empty table gives an empty result.
     """
     sizes = staged(measured(docs, "doc_id"), "document_sizes")
     return with_copies(sizes, mixture_plan(sizes, **targets)).drop("h")

@@ -57,3 +57,12 @@ def test_empty_table(spark):
     docs = documents(spark, [])
     assert mix_sources(docs).count() == 0
     assert mixed_documents(docs).columns == docs.columns
+
+
+def test_rows_without_an_id_are_chosen_one_by_one(spark):
+    from talentgrid.llm.mixture import mix_sources
+    from tests.llm.rows import documents
+
+    rows = mix_sources(documents(spark, [(None, f"word {i}") for i in range(400)])).collect()
+    taken = sum(r["size"] * r["copies"] for r in rows)
+    assert abs(taken - rows[0]["target"]) < 0.05 * rows[0]["target"]
