@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.llm.exact_copies import find_copies
+from talentgrid.llm.long_repeats import remove_repeats
 from talentgrid.llm.mixture import mix_sources
 from talentgrid.llm.near_copies import near_copies
 from talentgrid.llm.packing import pack
@@ -107,3 +108,10 @@ def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, by a classifier learned from the labelled ones."""
     return score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def long_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document when strings of 100 bytes that occur earlier are removed."""
+    left = remove_repeats(read_table(spark, root, "documents"))
+    removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
+    return left.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
