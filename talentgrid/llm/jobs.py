@@ -21,6 +21,7 @@ from talentgrid.llm.shards import balanced_shards
 from talentgrid.llm.surrogates import surrogate_rows
 from talentgrid.llm.token_counts import count_tokens
 from talentgrid.llm.toxicity import score_toxicity
+from talentgrid.llm.whitening import whiten
 from talentgrid.session import work_dir
 from talentgrid.sources.tables import read_table
 
@@ -115,3 +116,8 @@ def long_repeats(spark: SparkSession, root: str) -> DataFrame:
     left = remove_repeats(read_table(spark, root, "documents"))
     removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
     return left.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of each embedding."""
+    return whiten(read_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
