@@ -104,6 +104,16 @@ def validate_postings(raw: DataFrame, mode: str = "quarantine", keep: tuple[str,
     return Validated(valid, rejected)
 
 
+def rejected_rows(raw: DataFrame, origin: str) -> DataFrame:
+    """Invalid postings exactly as stored, with where they come from and all reasons in order.
+
+    ``event_time`` is kept where the input has one.
+    """
+    time = F.col("event_time") if "event_time" in raw.columns else F.lit(None)
+    rejected = validate_postings(raw.withColumn("event_time", time.cast("timestamp")), "quarantine", keep=("event_time",)).rejected
+    return rejected.select(F.lit(origin).alias("origin"), "event_time", F.array_sort("reasons").alias("reasons"), *RAW_FIELDS)
+
+
 def valid_postings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid rows only (quarantine mode without keeping the rejects)."""
     return validate_postings(raw, "quarantine", keep).valid

@@ -9,7 +9,7 @@ points a data team schedules; the operators they compose live in
 from __future__ import annotations
 
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from talentgrid.corpus import CorpusJobs
 from talentgrid.functions.pay import salary_struct, seniority_years
 from talentgrid.functions.pay import monthly_point as _monthly_point
-from talentgrid.operators import analytics, ingest, insights, role_models
+from talentgrid.operators import analytics, curriculum, ingest, insights, lifetimes, pay_effects, role_models
 from talentgrid.operators import dimensions as dims
 from talentgrid.operators import marts
 from talentgrid.operators.enrich import explode_posting_skills, flatten_postings
 from talentgrid.operators import events as events_ops
-from talentgrid.operators.validation import validate_postings
+from talentgrid.operators.validation import Validated, rejected_rows, validate_postings
 from talentgrid.plans import batch, collection, reports
 from talentgrid.schemas import RAW_FIELDS
 from talentgrid.session import work_dir
 from talentgrid.sources import postings_io
+from talentgrid.sources.history import PostingHistory
 from talentgrid.sources.stage import staged
 from talentgrid.sources.tables import spread, table_path
 from talentgrid.sources.upsert import PostingStateTable
@@ -62,9 +63,23 @@ def syllabus_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- validation and parsing -------------------------------------------------------
-def posting_validation(spark: SparkSession, root: str, mode: str = "quarantine") -> DataFrame:
-    """Valid, typed postings (invalid rows are set aside, or fail the load in strict mode)."""
-    return validate_postings(CorpusJobs(spark, root).tables.raw_postings, mode).valid
+def _valid_part(checked: Validated, spark: SparkSession, rejected_path: str | None) -> DataFrame:
+    checked.rejected.write.mode("errorifexists").parquet(rejected_path or _run_dir(spark, "rejected_postings"))
+    return checked.valid
+
+
+def posting_validation(spark: SparkSession, root: str, mode: str = "quarantine", rejected_path: str | None = None) -> DataFrame:
+    """Valid, typed postings.  Invalid rows go to a new table with their reasons, or fail the load in strict mode."""
+    return _valid_part(validate_postings(CorpusJobs(spark, root).tables.raw_postings, mode), spark, rejected_path)
+
+
+def rejected_postings(spark: SparkSession, root: str, rejected_path: str | None = None) -> DataFrame:
+    """Every invalid posting of the batch and the event log, as stored and with all reasons, from a table of their own."""
+    batch_rows = rejected_rows(CorpusJobs(spark, root).tables.raw_postings, "batch")
+    logged = rejected_rows(postings_io.replay_events(spark, table_path(root, "posting_events"), fmt="parquet"), "log")
+    path = rejected_path or _run_dir(spark, "rejected_postings")
+    batch_rows.unionByName(logged).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -231,6 +246,12 @@ def curriculum_gap_summary(spark: SparkSession, root: str) -> DataFrame:
     return insights.curriculum_gap_summary(_gap(c), dims.syllabus_dim(c.tables.syllabi))
 
 
+def curriculum_additions(spark: SparkSession, root: str, additions: int = curriculum.ADDITIONS) -> DataFrame:
+    """The next skills each syllabus should add to meet all demands of the most postings."""
+    c = CorpusJobs(spark, root)
+    return curriculum.curriculum_additions(c.normalized, dims.syllabus_dim(c.tables.syllabi), additions)
+
+
 # -- corpus analytics ---------------------------------------------------------------
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """AI share of cluster roles vs the control group, and salary coverage per source."""
@@ -263,6 +284,11 @@ def skill_salary_median(spark: SparkSession, root: str) -> DataFrame:
     return analytics.skill_salary_median(CorpusJobs(spark, root).normalized)
 
 
+def skill_pay_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each skill adds to pay with role, seniority and other skills held fixed."""
+    return pay_effects.skill_pay_effects(CorpusJobs(spark, root).flat)
+
+
 def seniority_salary_curve(spark: SparkSession, root: str) -> DataFrame:
     """Exact median monthly pay by role, AI group and required years."""
     return analytics.seniority_salary_curve(CorpusJobs(spark, root).flat)
@@ -306,10 +332,10 @@ def source_union(spark: SparkSession, root: str) -> DataFrame:
     return snap.unionByName(logged)
 
 
-def event_log_replay(spark: SparkSession, root: str, mode: str = "quarantine") -> DataFrame:
-    """Every valid event of the log as a typed raw posting (no dedup)."""
+def event_log_replay(spark: SparkSession, root: str, mode: str = "quarantine", rejected_path: str | None = None) -> DataFrame:
+    """Every valid event of the log as a typed raw posting (no dedup); the others go to a new table with their reasons."""
     replayed = postings_io.replay_events(spark, table_path(root, "posting_events"), fmt="parquet")
-    return validate_postings(spread(replayed).drop("event_time"), mode).valid
+    return _valid_part(validate_postings(spread(replayed).drop("event_time"), mode), spark, rejected_path)
 
 
 def latest_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -333,6 +359,27 @@ def skill_trend(spark: SparkSession, root: str) -> DataFrame:
     return events_ops.skill_trend(normalized)
 
 
+def posting_version_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every version of every posting with the time it was in force, from a table that later logs extend."""
+    history = PostingHistory(spark, table or _run_dir(spark, "posting_history"))
+    history.merge(events_ops.valid_events(spread(CorpusJobs(spark, root).tables.posting_events)), "posting_events")
+    return history.read()
+
+
+def posting_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """First and last sighting, days advertised and re-posts of every posting in the log."""
+    return lifetimes.posting_lifetime(CorpusJobs(spark, root).event_postings())
+
+
+def role_fill_time(spark: SparkSession, root: str, silence: timedelta = lifetimes.SILENCE) -> DataFrame:
+    """How long each role's postings stay open, allowing for those that still are."""
+    c = CorpusJobs(spark, root)
+    latest = events_ops.latest_postings(spread(c.tables.posting_events))
+    e = c.enricher
+    roles = staged(e.classify(e.role_scores(e.tag_skills(latest))).select("posting_id", "role"), "posting_roles")
+    return lifetimes.role_fill_time(posting_lifetime(spark, root), roles, silence)
+
+
 def distinct_postings_approx(spark: SparkSession, root: str) -> DataFrame:
     """Event counts and approximate distinct postings per company."""
     return events_ops.distinct_postings_approx(CorpusJobs(spark, root).tables.posting_events)
@@ -501,27 +548,35 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def batch_marts_run(spark: SparkSession, root: str, out_root: str | None = None, mode: str = "quarantine") -> DataFrame:
+def published_marts_reload(spark: SparkSession, root: str, out_root: str | None = None, database: str = batch.DATABASE) -> DataFrame:
+    """Publish flat postings and the three marts as catalog tables, reload them and compare their totals by role."""
+    c = CorpusJobs(spark, root)
+    return batch.reconcile(batch.publish(c.flat, c.facts, c.roles, out_root or _run_dir(spark, "published"), database))
+
+
+def batch_marts_run(
+    spark: SparkSession, root: str, out_root: str | None = None, mode: str = "quarantine", database: str = batch.DATABASE
+) -> DataFrame:
     """Whole batch run over the stored posting batch; returns the flat postings it wrote."""
     t = CorpusJobs(spark, root).tables
     raw = postings_io.scan_postings(spark, table_path(root, "raw_postings"), "parquet")
     out = batch.run_batch(
-        raw, t.skill_taxonomy, t.skill_facets, t.role_prototypes, out_root or _run_dir(spark, "batch_run"), mode
+        raw, t.skill_taxonomy, t.skill_facets, t.role_prototypes, out_root or _run_dir(spark, "batch_run"), mode, database
     )
     return out.flat
 
 
-def board_payload_collection(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Stored 104 search and detail replies to raw postings appended to an event log."""
+def board_payload_collection(spark: SparkSession, root: str, out_root: str | None = None, clock: datetime | None = None) -> DataFrame:
+    """Stored 104 search and detail replies to raw postings appended to an event log, stamped with ``clock`` (default: now)."""
     t = CorpusJobs(spark, root).tables
     out = out_root or _run_dir(spark, "board_collection")
     return collection.board_payload_collection(
-        t.search_responses, t.detail_responses, log_path=f"{out}/events", snapshot_path=f"{out}/snapshot"
+        t.search_responses, t.detail_responses, log_path=f"{out}/events", snapshot_path=f"{out}/snapshot", clock=clock
     )
 
 
-def page_collection(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Stored browser pages to raw postings appended to an event log."""
+def page_collection(spark: SparkSession, root: str, out_root: str | None = None, clock: datetime | None = None) -> DataFrame:
+    """Stored browser pages to raw postings appended to an event log, stamped with ``clock`` (default: now)."""
     t = CorpusJobs(spark, root).tables
     out = out_root or _run_dir(spark, "page_collection")
     return collection.page_collection(
@@ -530,6 +585,7 @@ def page_collection(spark: SparkSession, root: str, out_root: str | None = None)
         t.url_lines,
         log_path=f"{out}/events",
         snapshot_path=f"{out}/snapshot",
+        clock=clock,
         queue_path=f"{out}/fetch_queue",
     )
 

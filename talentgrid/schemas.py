@@ -136,3 +136,34 @@ SYLLABI = T.StructType(
         T.StructField("untracked", T.ArrayType(T.StringType())),
     ]
 )
+
+
+def _columns(**kinds: str) -> T.StructType:
+    schema = T.StructType()
+    for name, kind in kinds.items():
+        schema.add(name, kind)
+    return schema
+
+
+FLAT_POSTING = _columns(
+    posting_id="string", source="string", title="string", company="string", role="string", ai_inflected="boolean",
+    seniority_years="integer", posted_date="date", skill_ids="string", skill_names="string",
+    facets_present="string", salary_known="boolean", salary_period="string", monthly_min="double",
+    monthly_max="double", monthly_point="double"
+)
+
+# The tables that a batch run publishes in the catalog.
+PUBLISHED = {
+    "flat_postings": FLAT_POSTING,
+    "role_ai_penetration": _columns(
+        role="string", n_postings="long", ai_inflected="long", ai_inflected_share="double", role_label="string"
+    ),
+    "ai_salary_premium": _columns(
+        role="string", group="string", n="long", n_salary_known="long", median_monthly_ntd="double",
+        mean_skill_count="double", role_label="string"
+    ),
+    "role_skill_demand": _columns(
+        role="string", skill_id="string", name="string", facet="integer", ai_era="boolean", count="long",
+        pct_of_role="double", role_label="string"
+    ),
+}

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.functions.text import WHITESPACE_CLASS, strip_ws
-from talentgrid.schemas import POSTING_EVENT, RAW_FIELDS, RAW_POSTING
+from talentgrid.schemas import POSTING_EVENT, PUBLISHED, RAW_FIELDS, RAW_POSTING
 
 EVENT_TYPE = "posting_seen"
-MART_NAMES = ("role_ai_penetration", "ai_premium", "role_skill_demand")
 
 
 def _fs_status(spark: SparkSession, path: str):
@@ -89,7 +88,8 @@ def append_events(raw: DataFrame, path: str, clock: Column | None = None) -> Non
 
     Earlier events are never rewritten; each call adds new part files.
     """
-    events_from_postings(raw, clock).write.mode("append").option("ignoreNullFields", False).json(path)
+    writer = events_from_postings(raw, clock).write.mode("append").option("ignoreNullFields", False)
+    writer.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
 def replay_events(spark: SparkSession, path: str, fmt: str = "jsonl") -> DataFrame:
@@ -162,33 +162,26 @@ def write_lake(flat: DataFrame, posting_skills: DataFrame, root: str) -> None:
     write_table(posting_skills, root, "posting_skills")
 
 
-def publish_marts(marts: dict[str, DataFrame], root: str, database: str | None = None) -> None:
-    """Overwrite the marts as Parquet and CSV, and register them as catalog tables.
+def publish_tables(tables: dict[str, DataFrame], root: str, database: str) -> None:
+    """Overwrite the tables as Parquet and CSV below ``root`` and register them in the catalog's ``database``.
 
-    With ``database`` the marts become tables over the written Parquet files;
-    without, they are session temporary views.
+    Earlier tables of the same names are replaced.
     """
-    spark = None
-    for name, df in marts.items():
+    for name, df in tables.items():
         write_table(df, root, name)
         spark = df.sparkSession
-        table = spark.read.parquet(f"{root}/{name}")
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-            spark.catalog.createTable(f"{database}.{name}", path=f"{root}/{name}", source="parquet")
-        else:
-            table.createOrReplaceTempView(name)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"`{database}`.`{name}`", path=f"{root}/{name}", source="parquet")
 
 
-def scan_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Reload the flat postings, the skill facts and the three marts; fail if one is missing."""
+def published_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The flat postings and the three marts from the catalog, with their declared types; fails if one is missing."""
     out = {}
-    for name in ("normalized_postings", "posting_skills", *MART_NAMES):
-        path = f"{root}/{name}"
-        if not path_exists(spark, path):
-            raise FileNotFoundError(f"missing published table {path}")
-        out[name] = spark.read.parquet(path)
+    for name, schema in PUBLISHED.items():
+        if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+            raise ValueError(f"table {database}.{name} is not published")
+        out[name] = spark.table(f"`{database}`.`{name}`").select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
     return out
 
 

@@ -183,7 +183,7 @@ def marts_refresh(events: DataFrame, enricher: Enricher, roles: DataFrame, paths
         flat = facts.select(*flat_columns(), F.size("skills").alias("skill_count"))
         posting_skills = explode_posting_skills(facts)
         mart_ops.role_ai_penetration(flat, roles).write.mode("overwrite").parquet(paths.table("role_ai_penetration"))
-        mart_ops.ai_premium(flat, roles).write.mode("overwrite").parquet(paths.table("ai_premium"))
+        mart_ops.ai_premium(flat, roles).write.mode("overwrite").parquet(paths.table("ai_salary_premium"))
         mart_ops.role_skill_demand(flat, posting_skills, roles).write.mode("overwrite").parquet(
             paths.table("role_skill_demand")
         )

@@ -254,7 +254,7 @@ def test_skill_trend_matches_brute(spark, sf001, events_rows):
     counts, totals = Counter(), Counter()
     for (week, _), (_, v) in best.items():
         ids = {s["skill_id"] for s in brute.tag(skills, v["title"], v["jd_text"])}
-        role, _ = brute.classify(protos, ids, v["title"])
+        role, _ = brute.best_role(brute.role_scores(protos, ids, v["title"]))
         totals[(week, role)] += 1
         for s in ids:
             counts[(week, role, s)] += 1

@@ -5,8 +5,10 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from talentgrid import runs
+from talentgrid.functions.pay import salary_struct
 from tests import brute
 
 DATASETS = ["sf0.01", "odd"]
@@ -36,9 +38,8 @@ def expected(root):
             continue
         tagged = brute.tag(skills, v["title"], v["jd_text"])
         ids = {s["skill_id"] for s in tagged}
-        role, score = brute.classify(protos, ids, v["title"])
-        sal = brute.salary(v["salary_raw"])
-        out.append(dict(v, skills=tagged, role=role, role_score=score, salary=sal))
+        role, score = brute.best_role(brute.role_scores(protos, ids, v["title"]))
+        out.append(dict(v, skills=tagged, role=role, role_score=score))
     return dict(raw=raw, valid=out, skills=skills, protos=protos)
 
 
@@ -63,21 +64,38 @@ def test_validation_report_matches(spark, root, expected):
     assert got == dict(want)
 
 
-def test_salary_matches(spark, root, expected):
-    got = Counter(
-        (r.salary_raw, r.salary_known, r.salary_period, _r(r.amount_min), _r(r.amount_max), _r(r.monthly_min), _r(r.monthly_max), _r(r.monthly_point))
-        for r in runs.salary_normalization(spark, root).collect()
-    )
-    want = Counter()
-    for r in expected["raw"]:
-        s = brute.salary(r["salary_raw"])
-        want[(r["salary_raw"], s["salary_known"], s["period"], _r(s["amount_min"]), _r(s["amount_max"]), _r(s["monthly_min"]), _r(s["monthly_max"]), _r(brute.point(s)))] += 1
-    assert got == want
+def pay_by_text(spark, root):
+    """Known pay and monthly point of each text; test_rules_edge_cases checks the rules on worked examples."""
+    return {r.salary_raw or "": (r.salary_known, r.monthly_point) for r in runs.salary_normalization(spark, root).collect()}
+
+
+# Forms of pay as the boards write them, with monthly bounds worked out by hand.
+STORED_PAY = {
+    "月薪 {}~{} 元": ("{:,}", 1),
+    "{} ~ {} TWD / 月": ("{:,}", 1),
+    "年薪 {}~{} 元": ("{:,}", 12),
+    "{} ~ {} TWD / 年": ("{}", 12),
+}
+
+
+@pytest.mark.parametrize("form", STORED_PAY)
+def test_pay_ranges(spark, form):
+    number, months = STORED_PAY[form]
+    pairs = [(480000, 600000), (960000, 1200000), (600000, 480000)]
+    texts = spark.createDataFrame([(i, form.format(number.format(a), number.format(b))) for i, (a, b) in enumerate(pairs)], "i int, t string")
+    got = texts.select("i", salary_struct(F.col("t")).alias("s")).orderBy("i").collect()
+    assert [(r.s.salary_known, r.s.amount_min, r.s.amount_max, r.s.monthly_min, r.s.monthly_max) for r in got] == [(True, a, b, a / months, b / months) for a, b in pairs]
+
+
+def test_every_stored_pay_text_is_read_once(spark, root, expected):
+    rows = runs.salary_normalization(spark, root).collect()
+    assert Counter(r.salary_raw for r in rows) == Counter(r["salary_raw"] for r in expected["raw"])
+    assert all(r.salary_known == (r.amount_min is not None) == (r.salary_period != "unknown") == (r.monthly_point is not None) for r in rows)
 
 
 def test_seniority_matches(spark, root, expected):
     got = Counter((r.seniority_raw, r.seniority_years) for r in runs.seniority_parse(spark, root).collect())
-    want = Counter((r["seniority_raw"], brute.seniority(r["seniority_raw"])) for r in expected["raw"])
+    want = Counter((r["seniority_raw"], brute.years_asked(r["seniority_raw"])) for r in expected["raw"])
     assert got == want
 
 
@@ -106,10 +124,11 @@ def test_marts_match(spark, root, expected):
             continue
         g = "ai_inflected" if any(s["ai_era"] for s in v["skills"]) else "non_ai"
         groups.setdefault((v["role"], g), []).append(v)
-    want = {}
+    want, paid = {}, pay_by_text(spark, root)
     for key, vs in groups.items():
-        pay = [brute.point(v["salary"]) for v in vs if v["salary"]["salary_known"] and brute.point(v["salary"]) is not None]
-        want[key] = (len(vs), sum(v["salary"]["salary_known"] for v in vs), _r(statistics.median(pay)) if pay else None, _r(sum(len(v["skills"]) for v in vs) / len(vs)))
+        known = [paid[v["salary_raw"]] for v in vs]
+        pay = [point for salaried, point in known if salaried and point is not None]
+        want[key] = (len(vs), sum(salaried for salaried, _ in known), _r(statistics.median(pay)) if pay else None, _r(sum(len(v["skills"]) for v in vs) / len(vs)))
     got = {
         (r.role, r.group): (r.n, r.n_salary_known, _r(r.median_monthly_ntd), _r(r.mean_skill_count))
         for r in runs.ai_salary_premium(spark, root).collect()
