@@ -31,6 +31,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.vocabulary = max(self.tokenizer.get_vocab().values()) + 1
         self.direct = all(self._model_ids(w) == self._ids([w])[0] for w in ("a", "the", "zqxjkv", "internationalization"))
         self._forget()
 
@@ -84,11 +85,13 @@ class TextEncoder:
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
+            self.vocabulary = model.get_piece_size()
             self._ids = lambda texts: model.encode(texts, num_threads=1)
         else:
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_file(path)
+            self.vocabulary = max(tokenizer.get_vocab().values()) + 1
             self._ids = lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -55,9 +55,9 @@ def sequence_file_contents(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
+def packed_documents(docs: DataFrame, repeats_apart: bool = False) -> DataFrame:
     """The documents' token ids in sequences of 2,048, with little padding and few cuts inside sentences."""
-    return pack(docs, tokenizer_file(), END_ID, by_word=True)
+    return pack(docs, tokenizer_file(), END_ID, by_word=True, repeats_apart=repeats_apart)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

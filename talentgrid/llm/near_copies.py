@@ -8,8 +8,8 @@ others belong to its region.  Two sets that link always share such a shingle, he
 a region.
 
 Outlines of a few hundred bytes bound the distances from below, so whole sets are
-fetched only where documents may link.  Everything within the radius of a pivot is linked to it and needs no comparison
-among itself.  What lies outside may link to other outsiders, or, by the triangle
+fetched only where documents may link.  Everything within the radius of a pivot is
+linked to it and needs no comparison among itself.  What lies outside may link to other outsiders, or, by the triangle
 inequality, to documents near the boundary; these windows go on to a join of their
 own, with new pivots, until nothing is left outside.  No link between two groups is
 missed, and no group of copies is ever compared pair by pair.
@@ -21,10 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from talentgrid.llm.columns import words_in
+from talentgrid.llm.exact_copies import rows_of
 from talentgrid.llm.links import connected
 from talentgrid.llm.shingles import as_binary, folded, outline_distances, outlines, read_outlines, set_digests, shingle_sets
 from talentgrid.llm.words import groups
@@ -33,6 +35,10 @@ from talentgrid.sources.stage import staged
 RADIUS = 0.25
 #: Shingles found in so many documents of one task are counted as common; at most so many of them order the others.
 COMMON_IN_TASK, COMMON_SHINGLES = 4, 1 << 20
+#: A task adds up its counts of common shingles whenever it holds so many more.
+COMMON_HELD = 500_000
+#: Texts are cut into shingles in groups of about so many bytes.
+TEXT_BYTES = 1_000_000
 #: Size of the bit table that screens documents before their sets are moved.
 SCREEN_BITS = 1 << 24
 #: Stands for a missing doc_id, after all others.
@@ -41,24 +47,32 @@ NO_ID = (1 << 63) - 1
 REGION_BYTES = 4_000_000
 
 
+def _added(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different values, ascending, with the sums of their counts."""
+    value, place = np.unique(np.concatenate([v for v, _ in counts]), return_inverse=True)
+    return value, np.bincount(place, np.concatenate([c for _, c in counts]), len(value)).astype(np.int64)
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that is common in this task."""
-    names = ["doc_id", "n_shingles", "node", "common", "outline"]
-    often: list[tuple[np.ndarray, np.ndarray]] = []
+    names = ["doc_id", "text_hash", "n_shingles", "node", "common", "outline"]
+    often = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         done = 0
-        for part in groups(batch["text"]):
+        for part in groups(batch["text"], TEXT_BYTES):
             sets, counts = shingle_sets(part)
-            ids = batch["doc_id"].slice(done, len(part))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(counts), pa.array(set_digests(sets, counts)), pa.nulls(len(part), pa.int64()), outlines(sets, counts)], names)
+            ids, same = batch["doc_id"].slice(done, len(part)), batch["text_hash"].slice(done, len(part))
+            yield pa.RecordBatch.from_arrays([ids, same, pa.array(counts), pa.array(set_digests(sets, counts)), pa.nulls(len(part), pa.int64()), outlines(sets, counts)], names)
             done += len(part)
             value, count = np.unique(sets, return_counts=True)
-            often.append((value[count > 1], count[count > 1]))
-    if often:
-        value, place = np.unique(np.concatenate([v for v, _ in often]), return_inverse=True)
-        count = np.bincount(place, np.concatenate([c for _, c in often]), len(value)).astype(np.int64)
-        value, count = value[count >= COMMON_IN_TASK].astype(np.int64), count[count >= COMMON_IN_TASK]
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(value), pa.int64()), pa.array(count), pa.nulls(len(value), pa.int64()), pa.array(value), pa.nulls(len(value), pa.binary())], names)
+            found.append((value[count > 1], count[count > 1]))
+            if sum(len(v) for v, _ in found) > COMMON_HELD:
+                often, found = _added([often, *found]), []
+    value, count = _added([often, *found])
+    value, count = value[count >= COMMON_IN_TASK].astype(np.int64), count[count >= COMMON_IN_TASK]
+    none = pa.nulls(len(value), pa.int64())
+    yield pa.RecordBatch.from_arrays([none, none, pa.array(count), none, pa.array(value), pa.nulls(len(value), pa.binary())], names)
 
 
 def _common_shingles(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +118,7 @@ def _regions(docs: DataFrame, common: np.ndarray, often: np.ndarray) -> DataFram
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for part in groups(batch["text"]):
+            for part in groups(batch["text"], TEXT_BYTES):
                 sets, counts = shingle_sets(part)
                 node = set_digests(sets, counts)
                 new = np.zeros(len(node), bool)
@@ -117,8 +131,9 @@ def _regions(docs: DataFrame, common: np.ndarray, often: np.ndarray) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(shingles.astype(np.int64)), pa.array(np.repeat(node, need))], ["shingle", "node"])
 
     rows = docs.select("text").mapInArrow(rare, "shingle long, node long")
-    shared = rows.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).filter("pivot != last").select("shingle", "pivot")
-    return rows.join(shared, "shingle").filter("pivot != node").select("pivot", "node").distinct()
+    # One pass over the shingles finds each one's lowest set and tells it to the others.
+    lowest = F.min("node").over(Window.partitionBy("shingle"))
+    return rows.withColumn("pivot", lowest).filter("pivot != node").select("pivot", "node").distinct()
 
 
 def _screen(ids: DataFrame) -> np.ndarray:
@@ -140,7 +155,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             bit = batch["bit"].to_numpy()
             batch = batch.filter(pa.array((screen.value[bit >> 5] >> (bit & 31)) & 1 == 1))
             done = 0
-            for part in groups(batch["text"]):
+            for part in groups(batch["text"], TEXT_BYTES):
                 sets, counts = shingle_sets(part)
                 columns = [batch["doc_id"].slice(done, len(part)), pa.array(set_digests(sets, counts)), as_binary(sets, counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "shingles"])
@@ -169,15 +184,38 @@ def _distances(pivot: np.ndarray, sets: np.ndarray, counts: np.ndarray) -> np.nd
     return 1 - common / (len(pivot) + counts - common)
 
 
+class Joined:
+    """Groups of nodes that links connect, inside a task."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        while (up := self.above.get(node, node)) != node:
+            self.above[node] = self.above.get(up, up)
+            node = up
+        return node
+
+    def add(self, a: int, b: int) -> bool:
+        """Connect two nodes; False if they already were."""
+        a, b = self.root(a), self.root(b)
+        self.above[max(a, b)] = min(a, b)
+        return a != b
+
+
 def join_region(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect exactly the sets which chains of links connect, by one pivot after another."""
+    """Links that connect exactly the sets which chains of links connect, by one pivot after another.
+
+    Only links that join two groups are returned, so there are fewer than sets.
+    """
+    joined = Joined()
     links, live = [], np.arange(len(sets))
     pivot = 0
     while len(live) > 1:
         counts = np.array([len(sets[i]) for i in live])
         distance = _distances(sets[pivot], np.concatenate([sets[i] for i in live]), counts)
         near = distance <= RADIUS
-        links += [(pivot, int(i)) for i in live[near] if i != pivot]
+        links += [(pivot, i) for i in live[near].tolist() if joined.add(pivot, i)]
         if near.all():
             break
         # Who is near the pivot can only link to an outsider if the triangle inequality allows it.
@@ -210,19 +248,21 @@ def join_cells(members: DataFrame, contents: DataFrame, join, schema: str) -> Da
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = members.join(blocks, "pivot").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))
-    cells = cells.select("pivot", "node", cell.alias("cell"), F.pmod(cell, F.lit(tasks)).alias("task")).join(contents, "node")
+    cells = cells.select(*members.columns, cell.alias("cell"), F.pmod(cell, F.lit(tasks)).alias("task")).join(contents, "node")
 
     def each(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("cell").combine_chunks()
         ends = np.r_[np.flatnonzero(np.diff(rows["cell"].to_numpy())) + 1, len(rows)]
-        found = [join(rows.slice(a, b - a)) for a, b in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist(), strict=True)]
+        joined = Joined()  # a link found in one region is not needed from another
+        found = [join(rows.slice(a, b - a), joined) for a, b in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist(), strict=True)]
         return pa.concat_tables(found)
 
     return cells.groupBy("task").applyInArrow(each, schema)
 
 
-def possible_partners(rows: pa.Table) -> pa.Table:
-    """Who of a region may link to another one there, judged by outlines."""
+def possible_partners(rows: pa.Table, joined: Joined) -> pa.Table:
+    """Who of a region may link to another one there with another ``root``, judged by outlines."""
+    root = rows["root"].to_numpy()
     outline = read_outlines(rows["outline"].combine_chunks())
     sizes = np.array([len(x) for x in outline])
     keep = np.zeros(len(outline), bool)
@@ -232,30 +272,29 @@ def possible_partners(rows: pa.Table) -> pa.Table:
         both = np.r_[own, longer]
         table = np.stack([folded(outline[i], size) for i in both])
         for k in range(min(len(own), len(both) - 1)):
-            near = outline_distances(table[k], table[k + 1 :]) <= RADIUS
+            apart = root[both[k + 1 :]] != root[both[k]]
+            if not apart.any():
+                continue
+            near = apart.copy()
+            near[apart] = outline_distances(table[k], table[k + 1 :][apart]) <= RADIUS
             keep[both[k + 1 :][near]] = True
             keep[both[k]] |= near.any()
     return rows.select(["pivot", "node"]).filter(pa.array(keep))
 
 
-def region_links(rows: pa.Table) -> pa.Table:
-    nodes = rows["node"].to_numpy()
+def region_links(rows: pa.Table, joined: Joined) -> pa.Table:
+    nodes = rows["node"].to_pylist()
     found = join_region([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]])
-    return pa.table({"a": pa.array([nodes[i] for i, _ in found], pa.int64()), "b": pa.array([nodes[j] for _, j in found], pa.int64())})
-
+    new = [(nodes[i], nodes[j]) for i, j in found if joined.add(nodes[i], nodes[j])]
+    return pa.table({"a": pa.array([a for a, _ in new], pa.int64()), "b": pa.array([b for _, b in new], pa.int64())})
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``component_id`` is the smallest ``doc_id`` that links reach, the row's own
-    included.  Null texts and texts without words have no shingles and link with
-    nothing.  Repeated rows link like any equal texts.  Rows with a null ``doc_id``
-    take part, but name a component only if no other row does.  Other columns are
-    ignored, and an empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (``NO_ID`` for none), ``text_hash``, ``n_shingles``, ``node`` and ``root`` (its group) for every row."""
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    summaries = staged(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, node long, common long, outline binary"), "shingle_summaries")
-    rows = summaries.filter("common IS NULL").select("doc_id", "n_shingles", "node")
+    hashed = docs.select("*", F.xxhash64("text").alias("text_hash"))
+    summaries = staged(hashed.mapInArrow(_summaries, "doc_id long, text_hash long, n_shingles long, node long, common long, outline binary"), "shingle_summaries")
+    rows = summaries.filter("common IS NULL").select("doc_id", "text_hash", "n_shingles", "node")
     pairs = staged(_regions(docs, *_common_shingles(summaries)), "regions")
 
     nodes = rows.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -277,19 +316,35 @@ def near_copies(docs: DataFrame) -> DataFrame:
     exact = close.select("pivot", "node").join(sets, "node").join(at_pivot, "pivot")
     exact = exact.select("pivot", "node", jaccard_distance("pivot_shingles", "shingles").alias("distance"))
     measured = staged(exact.unionByName(bounds.filter(~near)), "pivot_distances")
+    roots = connected(measured.filter(near).select(F.col("pivot").alias("a"), F.col("node").alias("b")))
 
-    # A region with somebody outside goes on, without those near the pivot whom no outsider can reach.
+    # A region with somebody outside goes on, without those near the pivot whom no outsider can reach,
+    # unless links to pivots have connected all of it already.
     outside = measured.filter(~near).groupBy("pivot").agg(F.min("distance").alias("nearest"))
     rest = measured.join(outside, "pivot").filter(~near | (F.col("distance") >= F.col("nearest") - RADIUS - 1e-9)).select("pivot", "node")
-    several = rest.groupBy("pivot").count().filter("count > 1").select("pivot")
-    rest = staged(rest.join(several, "pivot", "left_semi"), "region_rest")
-    partners = staged(join_cells(rest, known, possible_partners, "pivot long, node long").distinct(), "region_partners")
+    rest = staged(rest.join(roots, "node", "left").select("pivot", "node", F.coalesce("root", "node").alias("root")), "region_rest")
+    apart = rest.groupBy("pivot").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("pivot")
+    partners = staged(join_cells(rest.join(apart, "pivot", "left_semi"), known, possible_partners, "pivot long, node long").distinct(), "region_partners")
     found = join_cells(partners, sets_of(partners.select("node")), region_links, "a long, b long")
-    links = measured.filter(near).select(F.col("pivot").alias("a"), F.col("node").alias("b")).unionByName(found)
-    roots = connected(links)
 
-    grouped = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grouped = staged(grouped, "near_copy_groups")
+    # The links found last connect whole groups.
+    for end in ("a", "b"):
+        found = found.join(roots.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    joined = connected(found).select(F.col("node").alias("root"), F.col("root").alias("_joined"))
+    grouped = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).join(joined, "root", "left")
+    return staged(grouped.withColumn("root", F.coalesce("_joined", "root")).drop("_joined"), "near_copy_groups")
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+
+    ``component_id`` is the smallest ``doc_id`` that links reach, the row's own
+    included.  Null texts and texts without words have no shingles and link with
+    nothing.  Repeated rows link like any equal texts.  Rows with a null ``doc_id``
+    take part, but name a component only if no other row does.  Other columns are
+    ignored, and an empty table gives an empty result.
+    """
+    grouped = _grouped(docs)
     first = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"))
     component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
     return grouped.join(first, "root", "left").select(
@@ -298,9 +353,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those whose ``component_id`` is another document.
+    """One row of ``docs`` for each group of near copies, and all rows without words.
 
-    Rows that share a ``doc_id`` stay or go together, and rows without one stay.
+    The row with the smallest ``doc_id`` stays; rows without one come last.  Texts that
+    share a ``doc_id`` stay or go by themselves, and of repeated rows one stays.  All
+    columns are kept, and an empty table gives an empty result.
     """
-    gone = near_copies(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    grouped = _grouped(docs).filter("n_shingles > 0")
+    keep = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    keep = keep.select(F.nullif("first.doc_id", F.lit(NO_ID)).alias("_id"), F.col("first.text_hash").alias("_sha"))
+    worded = words_in(F.col("text")) > 0
+    return rows_of(docs.filter(worded), keep, F.xxhash64("text")).unionByName(docs.filter(~worded))

@@ -15,7 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from talentgrid.llm.encoding import encoded_groups, encoder
 
@@ -108,14 +109,15 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in PIECES.split(", ")])
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE, by_word: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE, by_word: bool = False, repeats_apart: bool = False) -> DataFrame:
     """The pieces of all documents (``doc_id``, ``text``): which ids stand where in which sequence.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
     ``ids`` (little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` (ascending
     with ``doc_id``, not without gaps) and ``offset`` in the sequence.  Every text
     ends with ``end_id``; null texts are empty and consist of it alone.  Rows with a
-    null ``doc_id`` come first.  Repeated rows are packed one after the other.  Other
+    null ``doc_id`` come first.  Repeated rows are packed one after the other, or, with
+    ``repeats_apart``, a document's second row after the first rows of its task.  Other
     columns are ignored, and an empty table gives no pieces.
     """
 
@@ -129,5 +131,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = SEQUENCE, b
                 done += len(counts)
         yield from packer.close()
 
-    ordered = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ranges = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").repartitionByRange("doc_id")
+    if repeats_apart:
+        # All rows of a document are in one range already, so numbering them moves nothing.
+        number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+        ordered = ranges.withColumn("_number", number).sortWithinPartitions("_number", "doc_id")
+    else:
+        ordered = ranges.sortWithinPartitions("doc_id")
     return ordered.mapInArrow(cut, PIECES)

@@ -18,29 +18,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentgrid.llm.encoding import encoded_groups
+from talentgrid.llm.encoding import encoded_groups, encoder
 from talentgrid.sources.stage import staged
 
 SEQUENCE = 2048
 BATCH = 256
+#: Names of file systems that differ between Spark and Arrow.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "wasbs": "abfss"}
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def file_schema(length: int) -> pa.Schema:
-    return pa.schema([("input_ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def file_schema(length: int, vocabulary: int = 1 << 32) -> pa.Schema:
+    """Ids take 16 bits if the vocabulary allows it, and the mask one bit each."""
+    ids = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
+    return pa.schema([("input_ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 def _filesystem(path: str):
+    """The file system and the name there of a path as Spark writes it."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
+    if ":" not in path:
+        return fs.LocalFileSystem(), path
+    scheme, rest = path.split(":", 1)
+    if scheme == "dbfs":
+        return fs.LocalFileSystem(), f"/dbfs/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}:{rest}")
 
 
 class SequenceWriter:
     """Writes ids to a stream file, ``BATCH`` sequences at a time."""
 
-    def __init__(self, sink, length: int):
-        self.length, self.schema = length, file_schema(length)
+    def __init__(self, sink, length: int, vocabulary: int = 1 << 32):
+        self.length, self.schema = length, file_schema(length, vocabulary)
         self.writer = pa.ipc.new_stream(sink, self.schema)
         self.waiting: list[np.ndarray] = []
         self.held = 0
@@ -57,8 +67,8 @@ class SequenceWriter:
 
     def _write(self, ids: np.ndarray) -> None:
         padding = -len(ids) % self.length
-        mask = np.r_[np.ones(len(ids), np.uint8), np.zeros(padding, np.uint8)]
-        columns = [pa.array(np.r_[ids, np.zeros(padding, np.uint32)].astype(np.uint32)), pa.array(mask)]
+        kind = self.schema.field("input_ids").type.value_type
+        columns = [pa.array(np.pad(ids, (0, padding)).astype(kind.to_pandas_dtype())), pa.array(np.arange(len(ids) + padding) < len(ids))]
         lists = [pa.FixedSizeListArray.from_arrays(c, self.length) for c in columns]
         self.writer.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
 
@@ -79,10 +89,11 @@ class SequenceFile:
     def __len__(self) -> int:
         return sum(map(len, self.batches))
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         batch, row = self.batches[i // BATCH], i % BATCH
-        size = batch["input_ids"].type.list_size
-        return tuple(c.values.to_numpy()[(c.offset + row) * size : (c.offset + row + 1) * size] for c in (batch["input_ids"], batch["mask"]))
+        ids, mask = batch["input_ids"], batch["mask"]
+        size = ids.type.list_size
+        return ids.values.to_numpy()[row * size : (row + 1) * size], mask.values.slice(row * size, size)
 
     def ids(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` to ``end`` of the file, padding not counted."""
@@ -114,7 +125,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int, l
             if writer is None:
                 filesystem.create_dir(name.rpartition("/")[0], recursive=True)
                 sink, index_sink = filesystem.open_output_stream(f"{name}.arrow"), filesystem.open_output_stream(f"{name}.index.arrow")
-                writer, index = SequenceWriter(sink, length), pa.ipc.new_stream(index_sink, INDEX)
+                writer, index = SequenceWriter(sink, length, max(end_id + 1, encoder(tokenizer, by_word).vocabulary)), pa.ipc.new_stream(index_sink, INDEX)
             done = 0
             for ids, counts in encoded_groups(batch["text"], tokenizer, by_word, end_id):
                 writer.add(ids)

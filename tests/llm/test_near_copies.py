@@ -78,6 +78,20 @@ def test_region_join_connects_what_pairs_connect():
         assert components(sets, found) == components(sets, links_of(sets))
 
 
+def test_a_group_of_near_copies_needs_few_links():
+    rng = random.Random(6)
+    base = rng.sample(range(10000), 400)
+    sets = [np.array(sorted(set(base) - set(rng.sample(base, 30)) | {20000 + i}), np.uint64) for i in range(300)]
+    assert len(join_region(sets)) == len(sets) - 1
+
+
+def test_other_texts_of_a_dropped_id_stay(spark):
+    text = " ".join(map(str, range(50)))
+    rows = [(1, text), (2, text + " more"), (2, "a text of its own that nobody else has"), (5, text), (None, "without an id but with words"), (None, text)]
+    kept = without_near_copies(documents(spark, rows)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted((str(i), t) for i, t in (rows[0], rows[2], rows[4]))
+
+
 def test_outlines_bound_the_distance():
     rng = random.Random(7)
     for _ in range(50):
@@ -103,5 +117,6 @@ def test_odd_rows(spark):
     assert found == [("3", 47, "3"), ("4", 0, "4"), ("7", 46, "3"), ("7", 46, "3"), ("None", 0, "None"), ("None", 46, "3")]
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["3", "4", "None", "None"]
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.filter("text IS NOT NULL").collect()) == [("3", text + " end")]
+    assert sorted(str(r["doc_id"]) for r in kept.filter("text IS NULL").collect()) == ["4", "None"]
     assert near_copies(documents(spark, [])).count() == 0

@@ -84,7 +84,8 @@ def test_files_return_every_document(spark):
     stream = b"".join(w[3] for w in want)
     for f in files.orderBy("part").collect():
         sequences = SequenceFile(f["path"])
-        ids = np.concatenate([sequences[i][0][sequences[i][1] == 1] for i in range(len(sequences))])
+        ids = np.concatenate([sequences[i][0][sequences[i][1].to_numpy(zero_copy_only=False)] for i in range(len(sequences))])
+        assert ids.dtype == np.uint16
         assert all(len(sequences[i][0]) == 64 for i in range(len(sequences)))
         assert ids.astype("<u4").tobytes() == stream[4 * f["start"] : 4 * (f["start"] + f["n_tokens"])]
     none = write_sequences(documents(spark, []), folder, tokenizer(), END, by_word=True)
