@@ -39,7 +39,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut the documents' tokens into full sequences."""
-    return packed_documents(docs)
+    return packed_documents(docs, repeats_apart=True)
 
 
 STAGES = [
