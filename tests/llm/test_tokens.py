@@ -92,6 +92,17 @@ def test_files_return_every_document(spark):
     assert read_documents(none).count() == 0
 
 
+def test_repeated_documents_can_stand_apart(spark):
+    rows = [(i, f"text number {i} " * 20) for i in range(40) for _ in range(1 + i % 2)]
+    pieces = pack(documents(spark, rows).repartition(3), tokenizer(), END, length=64, by_word=True, repeats_apart=True).collect()
+    begins = {}
+    for p in sorted(pieces, key=lambda p: p["sequence_id"]):
+        if p["start"] == 0:
+            begins.setdefault(p["doc_id"], []).append(p["sequence_id"])
+    assert {i: len(s) for i, s in begins.items()} == {i: 1 + i % 2 for i in range(40)}
+    assert all(s[0] != s[1] for s in begins.values() if len(s) == 2)
+
+
 def test_cuts_are_the_cheapest():
     rng = random.Random(1)
     for _ in range(40):
