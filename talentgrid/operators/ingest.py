@@ -13,6 +13,9 @@ block elements and ``<br>`` break lines, and other tags are removed.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -276,11 +279,29 @@ def url_job_id(url: Column, source: Column) -> Column:
 _BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|tr|td|th|dt|dd|dl|section|article|header|footer|nav|main|table|tbody|thead|form|aside|blockquote|pre|title"
 
 
+def _named_characters() -> Column:
+    """The characters of all named entities of HTML, as a constant map."""
+    names = {name.removesuffix(";"): text for name, text in html5.items() if name.endswith(";")}
+    return F.from_json(F.lit(json.dumps(names | {"nbsp": " "})), "map<string, string>")
+
+
 def html_entities(col: Column) -> Column:
-    out = col
-    for ent, ch in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
-        out = F.replace(out, F.lit(ent), F.lit(ch))
-    return out
+    """Text with named and numbered entities replaced by their characters, each once.
+
+    An entity ends with a semicolon.  Unknown names and impossible numbers stay as they are.
+    """
+
+    def decoded(part: Column, place: Column) -> Column:
+        name = F.regexp_extract(part, "^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);", 1)
+        digits = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 6), 16, 10)).when(name.startswith("#"), F.substring(name, 2, 7))
+        code = digits.cast("long")
+        real = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        numbered = F.when(code == 160, " ").when(real, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        character = F.when(name.startswith("#"), numbered).when(name != "", F.try_element_at(_named_characters(), name))
+        rest = F.substring(part, F.length(name) + 2, 1 << 30)
+        return F.when(place == 0, part).otherwise(F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), part)))
+
+    return F.when(F.instr(col, "&") == 0, col).otherwise(F.array_join(F.transform(F.split(col, "&"), decoded), ""))
 
 
 def html_to_text(html: Column) -> Column:

@@ -23,6 +23,24 @@ def postings(spark, *pages):
     return ingest.pages_to_postings(table).collect()
 
 
+@pytest.mark.parametrize(
+    ("text", "shown"),
+    [
+        ("caf&eacute; &amp; bar", "café & bar"),
+        ("&#8364;50 &#x20AC;60 &#X1F642;", "€50 €60 🙂"),
+        ("&amp;lt;b&amp;gt;", "&lt;b&gt;"),
+        ("a&nbsp;b&#160;c", "a b c"),
+        ("R&D, AT&T; &unknown; & &#0; &#xD800; &", "R&D, AT&T; &unknown; & &#0; &#xD800; &"),
+        ("&hellip;&ldquo;資料&rdquo;", "…“資料”"),
+        ("no entity", "no entity"),
+        ("", ""),
+    ],
+)
+def test_entities(spark, text, shown):
+    table = spark.createDataFrame([(text,)], "t string")
+    assert table.select(ingest.html_entities(F.col("t")).alias("t")).first().t == shown
+
+
 def test_fields_of_a_104_page(spark):
     (row,) = postings(spark, ("https://www.board104.example/job/abc12?from=list", "104", PAGE_104))
     assert (row.source, row.source_job_id, row.title, row.company) == ("104", "abc12", "資料工程師", "晨光科技股份有限公司")
