@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from talentgrid.corpus import CorpusJobs
 from talentgrid.functions.pay import salary_struct, seniority_years
 from talentgrid.functions.pay import monthly_point as _monthly_point
-from talentgrid.operators import analytics, curriculum, ingest, insights, lifetimes, pay_effects, role_models
+from talentgrid.operators import analytics, curriculum, ingest, insights, lifetimes, pay_effects, role_models, vacancies
 from talentgrid.operators import dimensions as dims
 from talentgrid.operators import marts
 from talentgrid.operators.enrich import explode_posting_skills, flatten_postings
@@ -366,6 +366,11 @@ def posting_version_history(spark: SparkSession, root: str, table: str | None =
     return history.read()
 
 
+def duplicate_vacancies(spark: SparkSession, root: str, alike: int = vacancies.ALIKE) -> DataFrame:
+    """Which postings advertise the same vacancy, so that demand isn't counted twice."""
+    return vacancies.duplicate_vacancies(latest_postings(spark, root), alike)
+
+
 def posting_lifetime(spark: SparkSession, root: str) -> DataFrame:
     """First and last sighting, days advertised and re-posts of every posting in the log."""
     return lifetimes.posting_lifetime(CorpusJobs(spark, root).event_postings())
