@@ -14,6 +14,7 @@ block elements and ``<br>`` break lines, and other tags are removed.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
@@ -279,10 +280,21 @@ def url_job_id(url: Column, source: Column) -> Column:
 _BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|tr|td|th|dt|dd|dl|section|article|header|footer|nav|main|table|tbody|thead|form|aside|blockquote|pre|title"
 
 
-def _named_characters() -> Column:
-    """The characters of all named entities of HTML, as a constant map."""
-    names = {name.removesuffix(";"): text for name, text in html5.items() if name.endswith(";")}
-    return F.from_json(F.lit(json.dumps(names | {"nbsp": " "})), "map<string, string>")
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once and named once in the plan, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _named_character(name: Column) -> Column:
+    """The character of a named entity of HTML, null if there is none.
+
+    The names stand in one string, since a constant map of this size slows down planning.
+    """
+    names = {entity.removesuffix(";"): text for entity, text in html5.items() if entity.endswith(";")} | {"nbsp": " "}
+    table = F.lit("".join(f"\1{entity}\2{text}" for entity, text in names.items()))
+    key = F.concat(F.lit("\1"), name, F.lit("\2"))
+    behind = F.call_function("substring_index", table, key, F.lit(-1))
+    return F.when(F.call_function("locate", key, table) > 0, F.substring_index(behind, "\1", 1))
 
 
 def html_entities(col: Column) -> Column:
@@ -297,11 +309,11 @@ def html_entities(col: Column) -> Column:
         code = digits.cast("long")
         real = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
         numbered = F.when(code == 160, " ").when(real, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-        character = F.when(name.startswith("#"), numbered).when(name != "", F.try_element_at(_named_characters(), name))
+        character = F.when(name.startswith("#"), numbered).when(name != "", _named_character(name))
         rest = F.substring(part, F.length(name) + 2, 1 << 30)
         return F.when(place == 0, part).otherwise(F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), part)))
 
-    return F.when(F.instr(col, "&") == 0, col).otherwise(F.array_join(F.transform(F.split(col, "&"), decoded), ""))
+    return _once(col, lambda c: F.when(F.instr(c, "&") == 0, c).otherwise(F.array_join(F.transform(F.split(c, "&"), decoded), "")))
 
 
 def html_to_text(html: Column) -> Column:
@@ -346,14 +358,43 @@ def _anchor_texts(fragment: Column) -> Column:
     return F.transform(texts, lambda t: inner_text(t))
 
 
+#: Elements that hold nothing and have no end tag.
+_EMPTY_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+
+
+def inner_html(page: Column, start: str) -> Column:
+    """What the first element with this start tag holds, elements of the same name inside it included.
+
+    ``start`` is a pattern whose only group is the element's name.  An element without
+    its end tag holds the rest of the page; ``""`` means that there is none.
+    """
+
+    def read(seen: Column, part: Column) -> Column:
+        depth = seen["depth"] + F.when(part.startswith("</"), -1).otherwise(1)
+        size = seen["size"] + F.when(depth == 0, 0).otherwise(F.length(part))
+        return F.when(seen["depth"] == 0, seen).otherwise(F.struct(depth.alias("depth"), size.alias("size")))
+
+    def first_element(parts: Column) -> Column:
+        opened = F.struct(F.lit(1).alias("depth"), F.length(parts[0]).alias("size"))
+        size = F.aggregate(F.slice(parts, 2, F.size(parts)), opened, read)["size"]
+        return F.substring(F.array_join(parts, ""), F.lit(2), size - 1)
+
+    def tagged_parts(page: Column) -> Column:
+        name = F.regexp_extract(page, f"(?is){start}", 1)
+        rest = F.concat(F.lit(" "), F.regexp_extract(page, f"(?is){start}(.*)", 2))
+        # Every part but the first begins with a start or end tag of this name.
+        return F.split(rest, F.concat(F.lit("(?i)(?=</?"), name, F.lit("[\\s/>])")))
+
+    return _once(_once(page, tagged_parts), first_element)
+
+
 def _block_with_class(html: Column, cls_regex: str) -> Column:
-    return F.regexp_extract(
-        html, f"(?is)<([a-z0-9]+)\\b[^>]*class\\s*=\\s*[\"'][^\"']*{cls_regex}[^\"']*[\"'][^>]*>(.*?)</\\1>", 2
-    )
+    name = f"(?!(?:{_EMPTY_TAGS})\\b)([a-z][a-z0-9]*)"
+    return inner_html(html, f"<{name}\\b[^>]*class\\s*=\\s*[\"'][^\"'>]*{cls_regex}[^\"'>]*[\"'][^>]*>")
 
 
 def company_candidates_104(html: Column) -> Column:
-    header = F.regexp_extract(html, "(?is)<header\\b[^>]*>(.*?)</header>", 1)
+    header = inner_html(html, "<(header)\\b[^>]*>")
     lists = F.concat(
         _anchor_texts(header),
         _anchor_texts(_block_with_class(html, "job-header")),
@@ -384,15 +425,21 @@ def _first_line(fragment: Column) -> Column:
 
 
 def labelled_value(html: Column, label: str) -> Column:
-    """First line of the element after a label: ``div + div``, then ``dt + dd``."""
-    div_pair = F.regexp_extract(
-        html, f"(?is)<div\\b[^>]*>\\s*{label}\\s*</div>\\s*<div\\b[^>]*>(.*?)</div>", 1
-    )
+    """First line of the element after a label: ``div + div``, then ``dt + dd``, then any pair in the job details.
+
+    In the job details the label may stand among other words, and the value is the
+    element that follows the one holding the label, whatever their names are.
+    """
+    div_pair = inner_html(html, f"<div\\b[^>]*>\\s*{label}\\s*</div>\\s*<(div)\\b[^>]*>")
     dt_dd = F.regexp_extract(
         html, f"(?is)<dt\\b[^>]*>\\s*{label}\\s*(?:</dt>)?\\s*<dd\\b[^>]*>(.*?)(?=<dt\\b|<dd\\b|</dd>|</dl>|$)", 1
     )
-    a, b = _first_line(div_pair), _first_line(dt_dd)
-    return F.when(a != "", a).otherwise(b)
+    details = _block_with_class(html, "job-detail")
+    # Behind the label: the rest of its element with small parts such as icons, end tags, then the value.
+    small_parts = "(?:[^<]++|<br\\b[^>]*>|<(?:i|b|em|span|small|sup)\\b[^>]*>[^<]*</[a-z]+>){0,9}"
+    any_pair = inner_html(details, f"{label}{small_parts}(?:</[a-z][a-z0-9]*\\s*>[^<]*+){{1,9}}<([a-z][a-z0-9]*)\\b[^>]*>")
+    values = F.transform(F.array(div_pair, dt_dd, any_pair), _first_line)
+    return F.coalesce(F.try_element_at(F.filter(values, lambda v: v != ""), F.lit(1)), F.lit(""))
 
 
 def extract_labelled_values(pages: DataFrame) -> DataFrame:

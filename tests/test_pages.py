@@ -85,3 +85,50 @@ def test_pay_lines_of_cake_pages(spark, line, is_pay):
     table = spark.createDataFrame([(["intro", line],)], "lines array<string>")
     (row,) = table.select(ingest.salary_line(F.col("lines"), F.lit("cake")).alias("found")).collect()
     assert row.found == (line if is_pay else "")
+
+
+@pytest.mark.parametrize(
+    ("page", "held"),
+    [
+        ("<p>a</p><div id=x>1<div>2<div>3</div></div>4</div>5", "1<div>2<div>3</div></div>4"),
+        ("<DIV>1<Div>2</DIV>3</div>4", "1<Div>2</DIV>3"),
+        ("<div>1<divider>2</divider></div>3", "1<divider>2</divider>"),
+        ("<div></div>1", ""),
+        ("<div>1<div>2</div>", "1<div>2</div>"),
+        ("<p>no such element</p>", ""),
+        ("", ""),
+    ],
+)
+def test_elements_end_with_their_own_end_tag(spark, page, held):
+    table = spark.createDataFrame([(page,)], "html string")
+    assert table.select(ingest.inner_html(F.col("html"), "<(div)\\b[^>]*>").alias("held")).first().held == held
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<header><a>晨光科技</a><header><a>首頁</a></header><a>晨光科技股份有限公司</a></header>",
+        "<div class='job-header x'><div><a>晨光科技</a></div><div><a>晨光科技股份有限公司</a></div></div>",
+        "<img class='cust-logo'><a>別家很長很長很長的股份有限公司</a><div class=\"cust\"><div></div><a>晨光科技股份有限公司</a></div>",
+    ],
+)
+def test_company_links_behind_nested_blocks(spark, html):
+    table = spark.createDataFrame([(html,)], "html string")
+    assert table.select(ingest.extract_company(F.col("html"), F.lit("104")).alias("c")).first().c == "晨光科技股份有限公司"
+
+
+@pytest.mark.parametrize(
+    ("html", "value"),
+    [
+        ("<div>工作待遇</div><div><div></div><div>月薪 50,000 元<br>含津貼</div></div>", "月薪 50,000 元"),
+        ("<dl><dt>工作待遇</dt><dd>待遇面議</dd></dl>", "待遇面議"),
+        ("<div class='job-detail'><h3>工作待遇</h3><p>時薪 200 元</p></div>", "時薪 200 元"),
+        ("<div class='job-detail'><div><h3>工作待遇：<i></i></h3></div><p><b>年薪</b> 90 萬</p></div>", "年薪 90 萬"),
+        ("<div class='job-detail'><p>工作待遇優</p></div><p>頁尾</p>", ""),
+        ("<h3>工作待遇</h3><p>不在職務說明內</p>", ""),
+        ("<div>工作待遇</div><div> </div><dl><dt>工作待遇<dd>月薪 4 萬</dl>", "月薪 4 萬"),
+    ],
+)
+def test_values_behind_their_label(spark, html, value):
+    table = spark.createDataFrame([(html,)], "html string")
+    assert table.select(ingest.labelled_value(F.col("html"), ingest.LABEL_SALARY).alias("v")).first().v == value
