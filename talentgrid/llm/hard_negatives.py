@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentgrid.llm.sign_codes import Codes, bounds, encode
+from talentgrid.llm.sign_codes import Codes, bounds, decoded, encode
 from talentgrid.llm.vectors import integer_vectors, stacked
 from talentgrid.sources.stage import staged
 
@@ -25,9 +25,11 @@ POSITIVES, NEGATIVES = 5, 10
 #: A negative's score lies between these percentages of the positive's.
 LEAST, MOST = 30, 90
 #: Anchors searched for in one pass over the table; blocks of anchors and rows compared at once.
-ANCHORS, ANCHOR_BLOCK, ROW_BLOCK = 1 << 15, 64, 2048
-#: Layers of codes; anchors are few and get more.
-ROW_LAYERS, ANCHOR_LAYERS = 4, 8
+ANCHORS, ANCHOR_BLOCK, ROW_BLOCK = 1 << 15, 64, 1024
+#: Layers of codes; with more, fewer rows need an exact score.
+ROW_LAYERS, ANCHOR_LAYERS = 8, 8
+#: New rows that gather at least before they are sorted in among the best ones.
+WAITING = 1 << 14
 NEVER = np.iinfo(np.int64).min
 
 
@@ -45,15 +47,27 @@ class Wanted(NamedTuple):
 
 
 class Best:
-    """The best rows found so far for every anchor and range."""
+    """The best rows found so far for every anchor and range.
+
+    Sorting takes all of them at once, so it waits until as many new rows have gathered.
+    """
 
     def __init__(self, wanted: Wanted):
         self.count, self.ranges = wanted.count, wanted.low.shape[1]
         self.key, self.score, self.id = (np.zeros(0, np.int64) for _ in range(3))
         self.least = wanted.low.copy()
+        self.new: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.waiting = 0
 
     def add(self, key: np.ndarray, score: np.ndarray, row: np.ndarray) -> None:
-        key, score, row = np.r_[self.key, key], np.r_[self.score, score], np.r_[self.id, row]
+        self.new.append((key, score, row))
+        self.waiting += len(key)
+        if self.waiting > max(WAITING, len(self.key)):
+            self.settle()
+
+    def settle(self) -> None:
+        key, score, row = (np.concatenate(c) for c in zip((self.key, self.score, self.id), *self.new, strict=True))
+        self.new, self.waiting = [], 0
         order = np.lexsort((row, -score, key))
         key, score, row = key[order], score[order], row[order]
         rank = np.arange(len(key)) - np.searchsorted(key, key)
@@ -67,21 +81,26 @@ def _part(codes: Codes, rows) -> Codes:
     return Codes(*(c[rows] for c in codes))
 
 
-def compare(wanted: Wanted, best: Best, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, codes: Codes) -> None:
+def compare(wanted: Wanted, decoded_anchors: np.ndarray, best: Best, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, codes: Codes) -> None:
     """Add to ``best`` what a block of rows offers to all anchors."""
+    decoded_rows = decoded(codes, vectors.shape[1])
     for start in range(0, len(wanted.ids), ANCHOR_BLOCK):
         block = slice(start, start + ANCHOR_BLOCK)
-        fits = (wanted.labels[block, None] == labels) == wanted.same_label
-        if wanted.same_label:
-            fits &= wanted.ids[block, None] != ids
-        score, error = bounds(_part(wanted.codes, block), codes, vectors.shape[1])
-        above, below = score + error, score - error
-        chance = np.zeros(fits.shape, bool)
-        for k in range(best.ranges):
-            chance |= (above >= best.least[block, k, None]) & (below <= wanted.high[block, k, None])
-        anchor, row = np.nonzero(fits & chance)
+        # From the lowest to the highest end of all ranges that are not empty; each is told apart by exact scores.
+        some = wanted.low[block] <= wanted.high[block]
+        low = np.where(some, best.least[block], -NEVER - 1).min(1)[:, None]
+        high = np.where(some, wanted.high[block], NEVER).max(1)[:, None]
+        score, error = bounds(_part(wanted.codes, block), codes, decoded_anchors[block], decoded_rows)
+        chance = (score + error >= low) & (score - error <= high)
+        chance &= (wanted.labels[block, None] == labels) == wanted.same_label
+        anchor, row = np.nonzero(chance)
         anchor += start
+        if wanted.same_label:
+            other = wanted.ids[anchor] != ids[row]
+            anchor, row = anchor[other], row[other]
         exact = np.einsum("ij,ij->i", wanted.vectors[anchor].astype(np.int64), vectors[row])
+        inside = (exact >= low[anchor - start, 0]) & (exact <= high[anchor - start, 0])
+        anchor, row, exact = anchor[inside], row[inside], exact[inside]
         for k in range(best.ranges):
             good = (exact >= best.least[anchor, k]) & (exact <= wanted.high[anchor, k])
             if good.any():
@@ -101,6 +120,8 @@ def code_index(embeddings: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "bits", "lengths"])
 
     rows = integer_vectors(embeddings.filter("vec_id IS NOT NULL AND label IS NOT NULL"), F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"))
+    # A table in one file can arrive in one task, which would then do the whole search.
+    rows = rows.repartition(max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism))
     return staged(rows.mapInArrow(each, "vec_id long, label long, x array<int>, bits array<long>, lengths array<double>"), "code_index")
 
 
@@ -111,13 +132,15 @@ def _search(index: DataFrame, wanted: Wanted) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
         best = Best(wanted)
+        decoded_anchors = decoded(wanted.codes, wanted.vectors.shape[1])
         for batch in batches:
             for start in range(0, len(batch), ROW_BLOCK):
                 part = batch.slice(start, ROW_BLOCK)
                 bits = stacked(part["bits"]).view(np.uint64).reshape(len(part), ROW_LAYERS, -1)
                 lengths = part["lengths"].flatten().to_numpy().reshape(len(part), -1)
                 codes = Codes(bits, lengths[:, :ROW_LAYERS], *lengths[:, ROW_LAYERS:].T)
-                compare(wanted, best, part["vec_id"].to_numpy(), part["label"].to_numpy(), stacked(part["x"]), codes)
+                compare(wanted, decoded_anchors, best, part["vec_id"].to_numpy(), part["label"].to_numpy(), stacked(part["x"]), codes)
+        best.settle()
         yield pa.RecordBatch.from_pydict({"anchor": best.key // best.ranges, "range": best.key % best.ranges, "vec_id": best.id, "score": best.score})
 
     found = index.mapInArrow(each, "anchor long, range long, vec_id long, score long")

@@ -2,8 +2,8 @@
 
 A vector is rotated at random and replaced by the signs of its entries, one bit each,
 times its alignment with these signs.  What that leaves over is coded again in the
-same way, several times.  Counting equal bits then estimates inner products, and the
-lengths of what remains uncoded bound the error for certain (Cauchy-Schwarz).
+same way, several times.  The product of two decoded vectors estimates their inner product,
+and the lengths of what remains uncoded bound the error for certain (Cauchy-Schwarz).
 """
 
 from __future__ import annotations
@@ -44,16 +44,13 @@ def encode(vectors: np.ndarray, layers: int) -> Codes:
     return Codes(np.stack(bits, 1), np.stack(scales, 1), np.linalg.norm(coded, axis=1), np.linalg.norm(rest, axis=1), length)
 
 
-def bounds(a: Codes, b: Codes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inner products of all ``a`` with all ``b``, estimated, and how far each may be off."""
-    total = np.zeros((len(a.bits), len(b.bits)))
-    for j in range(b.bits.shape[1]):
-        layer = np.zeros_like(total)
-        for i in range(a.bits.shape[1]):
-            differ = np.zeros(total.shape, np.int16)
-            for word in range(a.bits.shape[2]):
-                differ += np.bitwise_count(a.bits[:, i, word, None] ^ b.bits[None, :, j, word])
-            layer += a.scales[:, i, None] * (width - 2 * differ)
-        total += layer * b.scales[:, j]
+def decoded(codes: Codes, width: int) -> np.ndarray:
+    """The vectors that the codes stand for: in each layer, every bit is the scale with a sign."""
+    up = np.unpackbits(codes.bits.view(np.uint8), axis=2)[:, :, :width]
+    return np.einsum("vl,vlw->vw", codes.scales, 2.0 * up - 1)
+
+
+def bounds(a: Codes, b: Codes, vectors_a: np.ndarray, vectors_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products of all ``a`` with all ``b``, estimated from their decoded vectors, and how far each may be off."""
     error = a.length[:, None] * b.rest + a.rest[:, None] * b.coded
-    return total, error + 1e-9 * (1 + a.length[:, None] * b.length)
+    return vectors_a @ vectors_b.T, error + 1e-9 * (1 + a.length[:, None] * b.length)

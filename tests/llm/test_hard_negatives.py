@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from talentgrid.llm import hard_negatives as module
 from talentgrid.llm.hard_negatives import hard_negatives
-from talentgrid.llm.sign_codes import bounds, encode
+from talentgrid.llm.sign_codes import bounds, decoded, encode
 from tests.llm.rows import clashing
 
 SCHEMA = T.StructType([T.StructField("vec_id", T.LongType()), T.StructField("label", T.IntegerType()), T.StructField("embedding", T.ArrayType(T.FloatType()))])
@@ -20,7 +20,8 @@ def test_bounds_hold_and_narrow_with_layers(width):
     a, b = rng.standard_normal((20, width)), np.r_[rng.standard_normal((50, width)), np.zeros((1, width))]
     spread = []
     for layers in (1, 4):
-        estimate, error = bounds(encode(a, 8), encode(b, layers), width)
+        codes = encode(a, 8), encode(b, layers)
+        estimate, error = bounds(*codes, *(decoded(c, width) for c in codes))
         assert (np.abs(estimate - a @ b.T) <= error).all()
         spread.append(error[:, :-1].mean())
     assert width == 1 or spread[1] < spread[0] / 2
@@ -56,6 +57,26 @@ def test_finds_what_a_plain_loop_finds(spark, monkeypatch, anchors):
     assert len(want) > 500 and got == want
 
 
+def test_sorting_waits_for_new_rows(monkeypatch):
+    """Sorting all rows found so far for every block of anchors would grow with the third power of the table."""
+    rng = np.random.default_rng(2)
+    n = 20_000
+    vectors, ids, labels = rng.integers(-300, 300, (n, 16)), np.arange(n), rng.integers(0, 5, n)
+    codes = encode(vectors[:640].astype(float), 8)
+    low = np.full((640, 1), module.NEVER)
+    wanted = module.Wanted(ids[:640], labels[:640], vectors[:640], codes, low, ~low, True, 5)
+    best, sorts = module.Best(wanted), []
+    settle = module.Best.settle
+    monkeypatch.setattr(module.Best, "settle", lambda self: (sorts.append(1), settle(self)))
+    for start in range(0, n, 2000):
+        rows = slice(start, start + 2000)
+        module.compare(wanted, decoded(codes, 16), best, ids[rows], labels[rows], vectors[rows], encode(vectors[rows].astype(float), 4))
+    best.settle()
+    assert len(best.key) == 640 * 5 and len(sorts) <= 10
+    score = np.where((labels == labels[7]) & (ids != 7), vectors @ vectors[7], -(1 << 40))
+    assert best.id[best.key == 7].tolist() == np.lexsort((ids, -score))[:5].tolist()
+
+
 def test_without_rows_or_positives(spark):
     always = F.col("vec_id") >= 0
     assert hard_negatives(spark.createDataFrame([], SCHEMA), always).count() == 0
