@@ -3,8 +3,7 @@
 Postings are sparse binary vectors over the skill taxonomy; role prototypes
 are weighted vectors (2 for a core skill, 1 for a supporting one, 3 for
 both).  Prototype and centre vectors are bounded by the taxonomy size, so
-each is compiled into a literal map and every posting is scored in one
-row-local projection.  Iterative clustering keeps the posting vectors in one
+every posting is compared with all of them in one row-local pass.  Iterative clustering keeps the posting vectors in one
 staged table and makes one aggregation pass per round; the classifier uses
 Spark ML, whose training aggregates gradients across the cluster.
 """
@@ -12,7 +11,11 @@ Spark ML, whose training aggregates gradients across the cluster.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
@@ -70,16 +73,86 @@ def prototype_similarity(tagged: DataFrame, scorer: RoleScorer) -> DataFrame:
     sims = F.array(
         *[F.struct(F.lit(r).alias("role"), cosine(ids, v).alias("similarity")) for r, v in vecs.items()]
     )
-    return tagged.select("posting_id", F.inline(sims))
+    # A plain inline would filter by the size of its array first, and run the tagger for every role to know it.
+    return tagged.select("posting_id", F.inline_outer(sims))
 
 
-def _assign(ids: Column, centres: dict[str, dict[str, float]], priority: dict[str, int]) -> Column:
-    """``struct<sim, neg_priority, role>`` of the most similar centre (ties: smaller priority)."""
-    cands = [
-        F.struct(F.coalesce(cosine(ids, v), F.lit(-1.0)).alias("sim"), F.lit(-priority[r]).alias("neg_priority"), F.lit(r).alias("role"))
-        for r, v in centres.items()
-    ]
-    return F.array_max(F.array(*cands))
+class Centres:
+    """Weighted skill vectors, one for each role, to which batches of postings are assigned inside a task."""
+
+    def __init__(self, vectors: dict[str, dict[str, float]], priority: dict[str, int]):
+        self.roles = sorted(sorted(vectors, reverse=True), key=priority.get)  # of equally similar roles the first is taken
+        self.vectors = [vectors[r] for r in self.roles]
+        self.norms = [math.sqrt(math.fsum(v * v for v in vec.values())) for vec in self.vectors]
+
+    def nearest(self, ids: Skills) -> tuple[np.ndarray, np.ndarray]:
+        """Place of the most similar role, and the cosine, for every posting; -1 if only zero vectors are left."""
+        best, place = np.full(len(ids.sizes), -np.inf), np.zeros(len(ids.sizes), np.int64)
+        for i, (vec, norm) in enumerate(zip(self.vectors, self.norms, strict=True)):
+            if norm == 0:
+                similarity = np.full(len(best), -1.0)
+            else:
+                weights = np.array([vec.get(s, 0.0) for s in ids.names])
+                dot = np.bincount(ids.row, weights[ids.skill], len(best))
+                similarity = dot / (np.sqrt(np.maximum(ids.sizes, 1).astype(float)) * norm)
+            better = similarity > best
+            best[better], place[better] = similarity[better], i
+        return place, best
+
+
+class Skills:
+    """The skill ids of a batch of postings, each id by its place among the ``names`` of the batch."""
+
+    def __init__(self, ids: pa.ListArray):
+        coded = ids.flatten().dictionary_encode()
+        self.names = coded.dictionary.to_pylist()
+        self.skill = coded.indices.to_numpy().astype(np.int64)
+        self.sizes = pc.list_value_length(ids).to_numpy()
+        self.row = np.repeat(np.arange(len(ids)), self.sizes)
+
+
+def _round(with_skills: DataFrame, centres: Centres, previous: Centres | None) -> DataFrame:
+    """``role`` and ``skill`` with the postings ``n`` assigned to the role that have the skill.
+
+    Rows without a skill count all postings of the role, and how many have ``changed`` their role.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = Skills(batch["ids"])
+            place, _ = centres.nearest(ids)
+            changed = np.ones(len(place), bool)
+            if previous is not None:
+                changed = np.array(centres.roles)[place] != np.array(previous.roles)[previous.nearest(ids)[0]]
+            n_roles, n_skills = len(centres.roles), len(ids.names)
+            n = np.bincount(place[ids.row] * n_skills + ids.skill, minlength=n_roles * n_skills)
+            at = np.flatnonzero(n)
+            roles = np.r_[at // n_skills, np.arange(n_roles)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "role": pa.array([centres.roles[r] for r in roles], pa.string()),
+                    "skill": pa.array([ids.names[s] for s in at % n_skills] + [None] * n_roles, pa.string()),
+                    "n": np.r_[n[at], np.bincount(place, minlength=n_roles)],
+                    "changed": np.r_[np.zeros(len(at), np.int64), np.bincount(place[changed], minlength=n_roles)],
+                }
+            )
+
+    counts = with_skills.select("ids").mapInArrow(each, "role string, skill string, n long, changed long")
+    return counts.groupBy("role", "skill").agg(F.sum("n").alias("n"), F.sum("changed").alias("changed")).filter("n > 0")
+
+
+def _assigned(vectors: DataFrame, centres: Centres) -> DataFrame:
+    """``posting_id``, ``cluster_role`` and ``similarity``, both null for postings without skills."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = Skills(batch["ids"])
+            place, similarity = centres.nearest(ids)
+            none = ids.sizes == 0
+            role = pa.array(centres.roles, pa.string()).take(pa.array(place, mask=none))
+            yield pa.RecordBatch.from_pydict({"posting_id": batch["posting_id"], "cluster_role": role, "similarity": pa.array(similarity, mask=none)})
+
+    return vectors.select("posting_id", "ids").mapInArrow(each, "posting_id string, cluster_role string, similarity double")
 
 
 def prototype_role_clustering(
@@ -91,7 +164,8 @@ def prototype_role_clustering(
     staged table.  Round ``t`` assigns every posting to its most similar
     centre and moves each centre to the mean of its postings (an empty centre
     stays); it stops when an assignment repeats the previous one, or after
-    ``max_rounds``.  Returns the final assignment and the rounds used.
+    ``max_rounds``.  Every round is one pass that sends on only counts.
+    Returns the final assignment and the rounds used.
     """
     priority = {s.role: s.priority for s in scorer.scored}
     centres = prototype_vectors(scorer)  # the centres the current round assigns to
@@ -100,36 +174,24 @@ def prototype_role_clustering(
     rounds = 0
     for t in range(1, max_rounds + 1):
         rounds = t
-        cur = _assign(F.col("ids"), centres, priority)["role"]
-        prev = _assign(F.col("ids"), previous, priority)["role"] if previous else F.lit(None).cast("string")
-        step = with_skills.select("ids", cur.alias("c"), prev.alias("p"))
-        sizes = step.groupBy("c").agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("p").isNull() | (F.col("p") != F.col("c"))).alias("changed")
-        ).collect()
-        if previous is not None and sum(r["changed"] for r in sizes) == 0:
-            break
         if t == max_rounds:
             break
-        # Per-centre skill frequencies: at most centres x taxonomy rows.
-        sums = step.select("c", F.explode("ids").alias("s")).groupBy("c", "s").agg(F.count(F.lit(1)).alias("k"))
-        rows = sums.limit(MAX_CENTRE_ENTRIES + 1).collect()
-        if len(rows) > MAX_CENTRE_ENTRIES:
+        # Per-centre skill frequencies: at most centres x taxonomy rows, and one row per centre.
+        step = _round(with_skills, Centres(centres, priority), Centres(previous, priority) if previous else None)
+        rows = step.limit(MAX_CENTRE_ENTRIES + len(centres) + 1).collect()
+        n_by = {r["role"]: r["n"] for r in rows if r["skill"] is None}
+        if previous is not None and sum(r["changed"] for r in rows) == 0:
+            break
+        if len(rows) - len(n_by) > MAX_CENTRE_ENTRIES:
             raise ValueError("centre vectors exceed the size bound")
-        n_by = {r["c"]: r["n"] for r in sizes}
         moved = {role: dict(vec) for role, vec in centres.items()}
         for role in n_by:
             moved[role] = {}
         for r in rows:
-            moved[r["c"]][r["s"]] = r["k"] / n_by[r["c"]]
+            if r["skill"] is not None:
+                moved[r["role"]][r["skill"]] = r["n"] / n_by[r["role"]]
         previous, centres = centres, moved
-    best = _assign(F.col("ids"), centres, priority)
-    out = vectors.select(
-        "posting_id",
-        F.when(F.size("ids") > 0, best["role"]).alias("cluster_role"),
-        F.when(F.size("ids") > 0, best["sim"]).alias("similarity"),
-        F.lit(rounds).alias("rounds"),
-    )
-    return out, rounds
+    return _assigned(vectors, Centres(centres, priority)).withColumn("rounds", F.lit(rounds)), rounds
 
 
 def classifier_features(tagged: DataFrame, scorer: RoleScorer) -> DataFrame:
