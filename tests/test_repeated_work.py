@@ -1,19 +1,25 @@
 """Steps over every posting run once, however many skills and roles there are."""
 
-import os
-
 from pyspark.sql import functions as F
 
-from talentgrid import runs
+from talentgrid import runs, schemas
 from talentgrid.functions.matching import RoleScorer, RoleSpec, SkillMatcher, SkillSpec
 from talentgrid.operators.role_models import prototype_role_clustering
 
 
-def test_scores_per_role_tag_postings_once(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
+def test_scores_per_role_tag_postings_once(spark, tmp_path):
+    root = str(tmp_path)
+    tables = {
+        "raw_postings": (schemas.RAW_POSTING, {"title": "python"}),
+        "skill_taxonomy": (schemas.SKILL_TAXONOMY, {"skill_id": "py", "name": "Python", "facet": 1, "aliases": ["python"]}),
+        "skill_facets": (schemas.SKILL_FACETS, {"facet": 1, "name": "Languages", "ai_era": False}),
+        "role_prototypes": (schemas.ROLE_PROTOTYPES, {"role": "dev", "priority": 1, "display_order": 1, "core_skills": ["py"]}),
+    }
+    for name, (schema, row) in tables.items():
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.parquet(f"{root}/{name}.parquet")
     for query in (runs.role_scoring, runs.prototype_similarity):
         plan = query(spark, root)._jdf.queryExecution().optimizedPlan().toString()
-        assert "Generate inline" in plan and "Filter" not in plan.split("Generate inline")[1].split("Project")[0]
+        assert plan.count("[py,Python,1,false]") == 1
 
 
 def test_words_need_no_regex(spark):
