@@ -59,6 +59,7 @@ def test_finds_what_a_plain_loop_finds(spark, monkeypatch, anchors):
 
 def test_sorting_waits_for_new_rows(monkeypatch):
     """Sorting all rows found so far for every block of anchors would grow with the third power of the table."""
+    monkeypatch.setattr(module, "WAITING", 1 << 18)
     rng = np.random.default_rng(2)
     n = 20_000
     vectors, ids, labels = rng.integers(-300, 300, (n, 16)), np.arange(n), rng.integers(0, 5, n)
