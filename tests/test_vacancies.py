@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from talentgrid import runs
+from talentgrid.operators import vacancies
 from talentgrid.operators.vacancies import duplicate_vacancies
 
 SCHEMA = "posting_id string, source string, company string, jd_text string"
@@ -68,5 +69,22 @@ def test_chains_of_edited_texts_and_odd_rows(spark):
     assert found(duplicate_vacancies(spark.createDataFrame(rows, SCHEMA).repartition(5))) == want
 
 
+def test_texts_of_shared_sentences_are_not_compared_as_a_whole(spark, monkeypatch):
+    """Descriptions made up of one pool of sentences meet often, but whole sets are only fetched where they may link."""
+    rng = random.Random(7)
+    pool = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=50)) for _ in range(60)]
+    rows = [(f"p{i:03}", "104", "Orchid", "".join(rng.sample(pool, rng.choice([4, 5, 20])))) for i in range(200)]
+    rows += [(f"q{i:03}", "cake", "Orchid", rows[i][3] + "!") for i in range(20)]
+    compared = []
+
+    def counted(pairs, texts, alike, exact=vacancies._alike):
+        compared.append(pairs.count())
+        return exact(pairs, texts, alike)
+
+    monkeypatch.setattr(vacancies, "_alike", counted)
+    assert found(duplicate_vacancies(spark.createDataFrame(rows, SCHEMA))) == grouped(rows)
+    assert sum(compared) < 100
+
+
 def test_no_postings(spark):
     assert found(duplicate_vacancies(spark.createDataFrame([], SCHEMA))) == {}
