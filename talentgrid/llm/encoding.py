@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,12 @@ import pyarrow.compute as pc
 
 from talentgrid.llm.words import groups, numbered_words
 
-#: Words whose ids a worker remembers; when it knows more, it starts anew.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers; when it would know more, it forgets those that came up only once.
+REMEMBERED_WORDS = 300_000
+#: The library returns far more than the ids of a word, so it gets only so many words at a time.
+WORDS_AT_ONCE = 2_000
+#: Texts are encoded in groups of about so many bytes.
+TEXT_BYTES = 2_000_000
 PLAIN = re.compile("[a-z]+")
 
 
@@ -33,41 +38,51 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = max(self.tokenizer.get_vocab().values()) + 1
         self.direct = all(self._model_ids(w) == self._ids([w])[0] for w in ("a", "the", "zqxjkv", "internationalization"))
-        self._forget()
+        self.slots: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)  # whether a word came up in a later group of texts, too
 
     def _model_ids(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def _ids(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        parts = (words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+        return [e.ids for part in parts for e in self.tokenizer.encode_batch(part, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.slots]
-        if not new:
-            return
-        if len(self.slots) + len(new) > REMEMBERED_WORDS:
+        """Keep only words that came up again, or none if these alone fill half of the room."""
+        keep = self.again if 2 * self.again.sum() <= REMEMBERED_WORDS else np.zeros(len(self.again), bool)
+        lengths = np.diff(self.starts)
+        self.ids, self.starts = self.ids[np.repeat(keep, lengths)], np.r_[0, np.cumsum(lengths[keep])]
+        self.slots = {w: i for i, w in enumerate(compress(self.slots, keep))}
+        self.again = np.zeros(len(self.slots), bool)
+
+    def _slots(self, words: list[str]) -> np.ndarray:
+        """Where the ids of these different words stand; new words are learned."""
+        slot = np.fromiter((self.slots.get(w, -1) for w in words), np.int64, len(words))
+        if len(self.slots) + np.count_nonzero(slot < 0) > REMEMBERED_WORDS and self.slots:
             self._forget()
-            new = words
-        plain = [w for w in new if self.direct and PLAIN.fullmatch(w)]
-        other = [w for w in new if not (self.direct and PLAIN.fullmatch(w))]
-        found = [self._model_ids(w) for w in plain] + self._ids(other)
-        self.slots.update(zip(plain + other, range(len(self.slots), len(self.slots) + len(found)), strict=True))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, lengths.sum())])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            slot = np.fromiter((self.slots.get(w, -1) for w in words), np.int64, len(words))
+        self.again[slot[slot >= 0]] = True
+        new = list(compress(words, slot < 0))
+        if new:
+            plain = [self.direct and PLAIN.fullmatch(w) is not None for w in new]
+            others = iter(self._ids([w for w, p in zip(new, plain, strict=True) if not p]))
+            found = [self._model_ids(w) if p else next(others) for w, p in zip(new, plain, strict=True)]
+            slot[slot < 0] = np.arange(len(new)) + len(self.slots)
+            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new)), strict=True))
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, lengths.sum())])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+        return slot
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and how many each has.  A group of texts should be small."""
         # A mark after a letter or digit is a token of its own; apart from the word, it makes fewer words differ.
         apart = pc.replace_substring_regex(texts, r"([\p{L}\p{N}])([.,!?;:]+[\t-\r ])", r"\1 \2")
         codes, counts, words = numbered_words(apart)
-        words = words.to_pylist()
-        self._learn(words)
-        slot = np.fromiter((self.slots[w] for w in words), np.int64, len(words))[codes]
+        slot = self._slots(words.to_pylist())[codes]
         lengths = self.starts[slot + 1] - self.starts[slot]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
@@ -111,7 +126,7 @@ def encoded_groups(texts: pa.Array, path: str, by_word: bool, end_id: int | None
 
     With ``end_id``, every text ends with that id.
     """
-    for part in groups(texts):
+    for part in groups(texts, TEXT_BYTES):
         ids, counts = encoder(path, by_word).encode(part)
         if end_id is not None:
             ids = np.insert(ids, np.cumsum(counts), end_id)

@@ -42,6 +42,20 @@ def test_word_encoder_equals_the_library():
         assert ids.tolist() == sum(want, [])
 
 
+def test_word_encoder_forgets_rare_words_first(monkeypatch):
+    monkeypatch.setattr("talentgrid.llm.encoding.REMEMBERED_WORDS", 100)
+    coder, whole, asked = WordEncoder(tokenizer()), TextEncoder(tokenizer()), []
+    model_ids = coder._model_ids
+    monkeypatch.setattr(coder, "_model_ids", lambda word: asked.append(word) or model_ids(word))
+    for i in range(30):
+        text = " ".join(["often", *(f"rare{i}x{k}" for k in range(20))])
+        assert np.array_equal(coder.encode(pa.array([text]))[0], whole.encode(pa.array([text]))[0])
+        assert len(coder.slots) <= 100
+    assert asked == ["often"]
+    many = " ".join(f"word{i}" for i in range(300))
+    assert np.array_equal(coder.encode(pa.array([many]))[0], whole.encode(pa.array([many]))[0])
+
+
 def odd_documents(spark):
     return [(i * 3 % 101, t) for i, t in enumerate(odd_texts())]
 
