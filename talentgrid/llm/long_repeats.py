@@ -3,29 +3,33 @@
 Each window of ``length`` bytes belongs to the smallest hash among its shorter
 strings (its mark), so equal windows share a mark wherever they stand.  Neighbouring
 windows with one mark form a passage.  Passages whose mark stands at one place in the whole
-corpus cannot repeat and never leave their document.  The others meet by mark; there
-a run-length compressed suffix index finds the windows that start further up.
+corpus cannot repeat and never leave their document.  The others meet by mark, as
+64-bit digests: of equal passages the first one stays.  Only where different passages
+share a mark, the first of each kind follows with its bytes, and a run-length
+compressed suffix index finds the windows that start further up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentgrid.llm.run_index import SEPARATOR, RunIndex, eight_bytes
 from talentgrid.llm.shingles import mixed
 from talentgrid.llm.words import groups
+from talentgrid.sources.stage import staged
 
 LENGTH = 100
 #: Marks are hashes of so many bytes.
 MARK_BYTES = 24
-#: Size of the bit table that tells which marks occur more than once.
+#: Size of the bit tables that tell which marks occur more than once, and which passages are compared by their bytes.
 SCREEN_BITS = 1 << 27
 #: Texts are cut, and passages indexed, in groups of about so many bytes.
 GROUP_BYTES, INDEX_BYTES = 100_000, 1_000_000
@@ -94,8 +98,23 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets[1:] - offsets[0]
 
 
+def _bit_table(hashes: DataFrame) -> np.ndarray:
+    """A bit table of fixed size in which the bits of all values of ``hash`` are set."""
+    bit = F.shiftrightunsigned("hash", 64 - int(np.log2(SCREEN_BITS)))
+    words = hashes.select(bit.alias("bit")).groupBy(F.expr("bit DIV 64").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS int)))").alias("bits")).toArrow()
+    table = np.zeros(SCREEN_BITS // 64, np.uint64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint64)
+    return table
+
+
+def _in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - int(np.log2(SCREEN_BITS)))
+    return (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
 def _repeated_marks(docs: DataFrame, length: int) -> np.ndarray:
-    """A bit table of fixed size in which the bits of all marks that stand at several places are set."""
+    """The bit table of all marks that stand at several places."""
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,50 +122,94 @@ def _repeated_marks(docs: DataFrame, length: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found_marks(*_bytes_of(part), length).astype(np.int64))], ["mark"])
 
     several = docs.select("text").mapInArrow(marks, "mark long").groupBy("mark").count().filter("count > 1")
-    bit = F.shiftrightunsigned("mark", 64 - int(np.log2(SCREEN_BITS)))
-    words = several.select(bit.alias("bit")).groupBy(F.expr("bit DIV 64").alias("word"))
-    found = words.agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS int)))").alias("bits")).toArrow()
-    table = np.zeros(SCREEN_BITS // 64, np.uint64)
-    table[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint64)
-    return table
+    return _bit_table(several.select(F.col("mark").alias("hash")))
+
+
+def _place_hash(ids: np.ndarray, ties: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mixed(ids.astype(np.uint64) + mixed(ties.astype(np.uint64) + mixed(start.astype(np.uint64))))
+
 
+def _placed_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """For groups of texts: their bytes, where each passage begins there, and its mark, id, tie, start and windows as columns."""
+    for batch in batches:
+        done = 0
+        for part in groups(batch["text"], GROUP_BYTES):
+            data, ends = _bytes_of(part)
+            mark, first, count = passages(data, ends, length)
+            doc = np.searchsorted(ends, first, side="right")
+            ids, ties = (batch[c].to_numpy()[done + doc] for c in ("id", "tie"))
+            done += len(part)
+            yield data.tobytes(), first, np.stack([mark.astype(np.int64), ids, ties, first - np.r_[0, ends][doc], count])
 
-def _shared_passages(docs: DataFrame, length: int) -> DataFrame:
-    """Every passage whose mark occurs elsewhere, without its bytes if it is known to repeat as a whole."""
+
+def _digests(docs: DataFrame, length: int) -> DataFrame:
+    """Every passage whose mark occurs elsewhere, with a digest; without one if it is known to repeat as a whole.
+
+    ``inside`` tells whether a passage may repeat windows of its own.
+    """
     screen = docs.sparkSession.sparkContext.broadcast(_repeated_marks(docs, length))
-    names = ["mark", "id", "tie", "start", "windows", "passage"]
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, tuple[int, int, int]] = {}
+        for data, first, columns in _placed_passages(batches, length):
+            several = _in_table(screen.value, columns[0].astype(np.uint64))
+            first, (mark, ids, ties, start, count) = first[several], columns[:, several]
+            if not len(first):
+                continue
+            found, inside = [], np.zeros(len(first), bool)
+            places = zip(ids.tolist(), ties.tolist(), start.tolist(), strict=True)
+            for i, (place, a, windows) in enumerate(zip(places, first.tolist(), count.tolist(), strict=True)):
+                passage = data[a : a + windows + length - 1]
+                value = xxhash.xxh3_64_intdigest(passage)
+                earlier = seen.get(value)
+                if earlier is None or place <= earlier:
+                    if len(seen) >= REMEMBERED:
+                        seen.clear()
+                    seen[value] = place
+                    found.append(value)
+                    inside[i] = _may_repeat_inside(passage, windows)
+                else:
+                    found.append(None)
+            value = pa.array(found, pa.uint64())
+            settled = value.is_null().to_numpy(zero_copy_only=False)
+            # Settled passages meet nobody, so they go to any task, and neighbours go as one.
+            mark = np.where(settled, _place_hash(ids, ties, start).astype(np.int64), mark)
+            follows = settled[1:] & settled[:-1] & (first[1:] == first[:-1] + count[:-1]) & (start[1:] > 0)
+            own = np.flatnonzero(np.r_[True, ~follows])
+            columns = [mark[own], ids[own], ties[own], start[own], np.add.reduceat(count, own), inside[own]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), value.take(pa.array(own)).view(pa.int64())], ["mark", "id", "tie", "start", "windows", "inside", "digest"])
+
+    return docs.mapInArrow(digest, "mark long, id long, tie long, start long, windows long, inside boolean, digest long")
+
+
+def compared_digests(rows: pa.Table, length: int) -> pa.Table:
+    """Of all passages with their marks: those that repeat as a whole, and with a ``hash`` of their place those whose bytes are needed."""
+    rows = rows.sort_by([(c, "ascending") for c in ("mark", "digest", "id", "tie", "start")])
+    mark, ids, ties, start, windows = (rows[c].to_numpy() for c in ("mark", "id", "tie", "start", "windows"))
+    settled = rows["digest"].is_null().to_numpy()
+    digest = pc.fill_null(rows["digest"], 0).to_numpy()
+    kind = np.r_[True, (mark[1:] != mark[:-1]) | (digest[1:] != digest[:-1]) | settled[1:]][: len(mark)]
+    leader = np.maximum.accumulate(np.where(kind, np.arange(len(mark)), 0))
+    # A row that stands at the same place as the first one is a repeated row, not a repeated passage.
+    again = settled | (ids != ids[leader]) | (ties != ties[leader]) | (start != start[leader])
+    _, group = np.unique(mark, return_inverse=True)
+    several = np.bincount(group, kind & ~settled)[group] > 1
+    needed = kind & ~settled & (several | rows["inside"].to_numpy())
+    own = np.flatnonzero(again | needed)
+    place = pa.array(_place_hash(ids, ties, start)[own].astype(np.int64), mask=~needed[own])
+    return pa.table({"id": ids[own], "tie": ties[own], "start": start[own], "end": (start + windows)[own] + length - 1, "hash": place})
+
+
+def _different_passages(docs: DataFrame, needed: DataFrame, length: int) -> DataFrame:
+    """The passages at the places ``needed`` (``hash``) with their bytes, and by chance a few more."""
+    screen = docs.sparkSession.sparkContext.broadcast(_bit_table(needed))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, tuple[int, int, int]] = {}
-        for batch in batches:
-            done = 0
-            for part in groups(batch["text"], GROUP_BYTES):
-                data, ends = _bytes_of(part)
-                mark, first, count = passages(data, ends, length)
-                bit = mark >> np.uint64(64 - int(np.log2(SCREEN_BITS)))
-                several = (screen.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                mark, first, count = mark[several], first[several], count[several]
-                doc = np.searchsorted(ends, first, side="right")
-                start = first - np.r_[0, ends][doc]
-                ids = batch["id"].to_numpy()[done + doc]
-                ties = batch["tie"].to_numpy()[done + doc]
-                done += len(part)
-                whole, kept = data.tobytes(), []
-                places = zip(ids.tolist(), ties.tolist(), start.tolist(), strict=True)
-                for place, a, b in zip(places, first.tolist(), (first + count + length - 1).tolist(), strict=True):
-                    passage = whole[a:b]
-                    earlier = seen.get(passage)
-                    if earlier is None or place <= earlier:
-                        if len(seen) >= REMEMBERED:
-                            seen.clear()
-                        seen[passage] = place
-                        kept.append(passage)
-                    else:
-                        kept.append(None)
-                texts = pa.array(kept, pa.binary())
-                # Settled passages meet nobody; many of one kind go to different tasks.
-                mark = np.where(texts.is_null().to_numpy(zero_copy_only=False), mixed(ids.astype(np.uint64) + mixed(start.astype(np.uint64))), mark)
-                yield pa.RecordBatch.from_arrays([pa.array(mark.astype(np.int64)), *map(pa.array, (ids, ties, start, count)), texts], names)
+        for data, first, columns in _placed_passages(batches, length):
+            wanted = _in_table(screen.value, _place_hash(*columns[1:4]))
+            first, columns = first[wanted], columns[:, wanted]
+            texts = [data[a:b] for a, b in zip(first.tolist(), (first + columns[4] + length - 1).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(texts, pa.binary())], ["mark", "id", "tie", "start", "windows", "passage"])
 
     return docs.mapInArrow(cut, "mark long, id long, tie long, start long, windows long, passage binary")
 
@@ -159,8 +222,7 @@ def _may_repeat_inside(passage: bytes, windows: int) -> bool:
 
 def repeated_windows(rows: pa.Table, length: int) -> pa.Table:
     """The bytes of these passages in strings that start further up, among all passages with their marks."""
-    settled = rows.filter(pc.is_null(rows["passage"]))
-    rows = rows.filter(pc.is_valid(rows["passage"])).sort_by([("id", "ascending"), ("tie", "ascending"), ("start", "ascending")])
+    rows = rows.sort_by([("id", "ascending"), ("tie", "ascending"), ("start", "ascending")])
     first: dict[bytes, int] = {}
     known = np.array([first.setdefault(text, i) for i, text in enumerate(rows["passage"].to_pylist())], np.int64)
     ids, ties, start, windows = (rows[c].to_numpy() for c in ("id", "tie", "start", "windows"))
@@ -183,7 +245,7 @@ def repeated_windows(rows: pa.Table, length: int) -> pa.Table:
     passage = np.searchsorted(begin, left, side="right") - 1
     row, moved = own[passage], start[own][passage] - begin[passage]
 
-    whole = pa.concat_tables([rows.filter(pa.array(again)), settled])
+    whole = rows.filter(pa.array(again))
     ends = whole["start"].to_numpy() + whole["windows"].to_numpy() + length - 1
     return pa.table(
         {
@@ -195,8 +257,8 @@ def repeated_windows(rows: pa.Table, length: int) -> pa.Table:
     )
 
 
-def _repeated_spans(shared: DataFrame, length: int) -> DataFrame:
-    """``id``, ``tie``, ``start`` and ``end`` of all stretches to remove; they may overlap."""
+def _at_marks(rows: DataFrame, compare: Callable[[pa.Table, int], pa.Table], length: int, schema: str) -> DataFrame:
+    """Apply ``compare`` to the rows of several marks at a time, each with all its rows."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -209,14 +271,21 @@ def _repeated_spans(shared: DataFrame, length: int) -> DataFrame:
             table = pa.Table.from_batches(held)
             mark = table["mark"].to_numpy()
             whole = int(np.searchsorted(mark, mark[-1]))  # the last mark may go on in the next batch
-            yield from repeated_windows(table.slice(0, whole), length).to_batches()
+            yield from compare(table.slice(0, whole), length).to_batches()
             held = table.slice(whole).to_batches()
             size = sum(b.nbytes for b in held)
         if held:
-            yield from repeated_windows(pa.Table.from_batches(held), length).to_batches()
+            yield from compare(pa.Table.from_batches(held), length).to_batches()
 
-    rows = shared.repartition("mark").sortWithinPartitions("mark")
-    return rows.mapInArrow(join, "id long, tie long, start long, end long")
+    return rows.repartition("mark").sortWithinPartitions("mark").mapInArrow(join, schema)
+
+
+def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """``id``, ``tie``, ``start`` and ``end`` of all stretches to remove; they may overlap."""
+    span = "id long, tie long, start long, end long"
+    compared = staged(_at_marks(_digests(docs, length), compared_digests, length, f"{span}, hash long"), "repeated_passages")
+    different = _different_passages(docs, compared.filter("hash IS NOT NULL").select("hash"), length)
+    return compared.filter("hash IS NULL").drop("hash").unionByName(_at_marks(different, repeated_windows, length, span))
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[dict[str, int]]]:
@@ -246,7 +315,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("tie"), text.alias("text"))
-    spans = _repeated_spans(_shared_passages(docs, length), length).groupBy("id", "tie").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = _repeated_spans(docs, length).groupBy("id", "tie").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

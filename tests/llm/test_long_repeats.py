@@ -2,10 +2,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from talentgrid.llm import jobs, long_repeats
-from talentgrid.llm.long_repeats import passages, remove_repeats
+from talentgrid.llm.long_repeats import compared_digests, passages, remove_repeats
 from talentgrid.llm.run_index import SEPARATOR, RunIndex, eight_bytes, suffix_order
 from talentgrid.sources.tables import read_table
 from tests.llm.rows import clashing, documents
@@ -55,6 +56,18 @@ def test_passages_cover_every_window_once():
     assert windows == [5 + p for p in range(801)] + [905 + p for p in range(201)]
 
 
+def test_bytes_are_needed_only_where_passages_differ():
+    # mark, digest, id, whether windows may repeat inside; one row stands there twice
+    rows = [(1, 5, 9, False), (1, 5, 3, False), (1, 5, 3, False), (2, 6, 4, False), (2, 8, 2, False), (2, 6, 1, False), (3, 7, 8, True), (4, None, 5, False), (6, 7, 6, False)]
+    mark, digest, ids, inside = (list(c) for c in zip(*rows, strict=True))
+    same = pa.array([0] * len(rows), pa.int64())
+    table = pa.table({"mark": mark, "id": ids, "tie": same, "start": same, "windows": pa.array([10] * len(rows), pa.int64()), "inside": inside, "digest": pa.array(digest, pa.int64())})
+    found = compared_digests(table, 100).to_pylist()
+    assert sorted(r["id"] for r in found if r["hash"] is None) == [4, 5, 9]
+    assert sorted(r["id"] for r in found if r["hash"] is not None) == [1, 2, 8]
+    assert {(r["start"], r["end"]) for r in found} == {(0, 109)}
+
+
 def test_removes_what_starts_earlier(spark, monkeypatch):
     rng = random.Random(5)
     shared = ["".join(rng.choices("abcdefgh äßλ語", k=rng.randint(60, 400))) for _ in range(12)]
