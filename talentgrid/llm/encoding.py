@@ -17,8 +17,8 @@ from talentgrid.llm.words import groups, numbered_words
 REMEMBERED_WORDS = 300_000
 #: The library returns far more than the ids of a word, so it gets only so many words at a time.
 WORDS_AT_ONCE = 2_000
-#: Texts are encoded in groups of about so many bytes.
-TEXT_BYTES = 2_000_000
+#: Texts are encoded about so many bytes at a time.
+TEXT_BYTES = 1_000_000
 PLAIN = re.compile("[a-z]+")
 
 
@@ -126,8 +126,9 @@ def encoded_groups(texts: pa.Array, path: str, by_word: bool, end_id: int | None
 
     With ``end_id``, every text ends with that id.
     """
-    for part in groups(texts, TEXT_BYTES):
-        ids, counts = encoder(path, by_word).encode(part)
+    for group in groups(texts):
+        parts = [encoder(path, by_word).encode(part) for part in groups(group, TEXT_BYTES)]
+        ids, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
         if end_id is not None:
             ids = np.insert(ids, np.cumsum(counts), end_id)
             counts = counts + 1
