@@ -56,6 +56,29 @@ def test_word_encoder_forgets_rare_words_first(monkeypatch):
     assert np.array_equal(coder.encode(pa.array([many]))[0], whole.encode(pa.array([many]))[0])
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    coder, whole, given = WordEncoder(tokenizer()), TextEncoder(tokenizer()), []
+    library = coder.tokenizer
+
+    class Counting:
+        model = library.model
+
+        def encode(self, text, **options):
+            given.append(text)
+            return library.encode(text, **options)
+
+        def encode_batch(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch(texts, **options)
+
+    monkeypatch.setattr(coder, "tokenizer", Counting())
+    text = pa.array([" ".join(f"é{i}'s Große{i}" for i in range(1500))])
+    assert np.array_equal(coder.encode(text)[0], whole.encode(text)[0])
+    assert len(given) <= 2
+    assert np.array_equal(coder.encode(text)[0], whole.encode(text)[0])
+    assert len(given) <= 2
+
+
 def odd_documents(spark):
     return [(i * 3 % 101, t) for i, t in enumerate(odd_texts())]
 
