@@ -56,9 +56,9 @@ def test_word_encoder_forgets_rare_words_first(monkeypatch):
     assert np.array_equal(coder.encode(pa.array([many]))[0], whole.encode(pa.array([many]))[0])
 
 
-def test_new_words_are_encoded_together(monkeypatch):
-    coder, whole, given = WordEncoder(tokenizer()), TextEncoder(tokenizer()), []
-    library = coder.tokenizer
+def given_to_library(coder, monkeypatch):
+    """A list that grows by every text that the encoder gives to the library."""
+    library, given = coder.tokenizer, []
 
     class Counting:
         model = library.model
@@ -72,6 +72,12 @@ def test_new_words_are_encoded_together(monkeypatch):
             return library.encode_batch(texts, **options)
 
     monkeypatch.setattr(coder, "tokenizer", Counting())
+    return given
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    coder, whole = WordEncoder(tokenizer()), TextEncoder(tokenizer())
+    given = given_to_library(coder, monkeypatch)
     text = pa.array([" ".join(f"é{i}'s Große{i}" for i in range(1500))])
     assert np.array_equal(coder.encode(text)[0], whole.encode(text)[0])
     assert len(given) <= 2
@@ -79,6 +85,16 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert len(given) <= 2
 
 
+def test_a_large_vocabulary_is_learned_once(monkeypatch):
+    coder = WordEncoder(tokenizer())
+    given = given_to_library(coder, monkeypatch)
+    groups = [pa.array([" ".join(f"é{i}" for i in range(first, first + 175_000))]) for first in (0, 175_000)]
+    first = [coder.encode(group)[0] for group in groups]
+    asked = len(given)
+    assert all(np.array_equal(coder.encode(group)[0], ids) for group, ids in zip(groups, first, strict=True))
+    assert len(given) == asked
+
+
 def odd_documents(spark):
     return [(i * 3 % 101, t) for i, t in enumerate(odd_texts())]
 
